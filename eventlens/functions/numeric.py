@@ -1,0 +1,17 @@
+"""Numeric helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nan_to_null(c: Column) -> Column:
+    """Treat NaN as a missing value, as the quality checks require."""
+    return F.when(~F.isnan(c), c)
+
+
+def ratio(num: Column, den: Column, empty: float | None = None) -> Column:
+    """``num / den`` as a double; a zero denominator gives ``empty``."""
+    q = F.try_divide(num.cast("double"), den.cast("double"))
+    return q if empty is None else F.coalesce(q, F.lit(empty))
