@@ -234,3 +234,19 @@ def decode_sensors(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def decode_transactions(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decode(envelope, TRANSACTION_WIRE, keep=keep)
+
+
+_TOPIC_SHAPES = {
+    "user-activity": (ACTIVITY_WIRE, activity_reasons),
+    "iot-sensors": (SENSOR_WIRE, sensor_reasons),
+    "transactions": (TRANSACTION_WIRE, transaction_reasons),
+}
+
+
+def tag_records(envelope: DataFrame, topic: str, keep: Sequence[str] = ("topic", "partition",
+                                                                      "offset", "value")) -> DataFrame:
+    """Decoded records of one topic with ``reasons`` and ``valid``."""
+    wire, reasons = _TOPIC_SHAPES[topic]
+    decoded = decode(envelope.filter(F.col("topic") == topic), wire, keep=list(keep))
+    return (decoded.withColumn("reasons", reasons())
+            .withColumn("valid", F.size("reasons") == 0).drop("_is_object"))

@@ -152,7 +152,8 @@ def approx_iqr_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 IQR_CHECK_SQL = """
 WITH x AS (SELECT readings.temperature AS v FROM sensor_readings
-           WHERE readings.temperature IS NOT NULL AND NOT isnan(readings.temperature)),
+           WHERE readings.temperature IS NOT NULL
+             AND lower(CAST(readings.temperature AS VARCHAR)) NOT LIKE '%nan'),
 q AS (SELECT count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM x),
 f AS (SELECT n, q1, q3, q1 - 3.0 * (q3 - q1) AS lo, q3 + 3.0 * (q3 - q1) AS hi FROM q)
 SELECT 'readings.temperature' AS column_name, n, q1, q3, lo AS lower_fence, hi AS upper_fence,
