@@ -58,3 +58,23 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
                 .withColumn(name, F.col("_from"))
                 .select(*inner.columns))
     return inner.unionByName(stitched).drop("_bk", "_edge", "_tail")
+
+
+def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                   value: str, name: str = "_prior_max") -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over the key's rows strictly earlier in ``order``.
+
+    Computed per (key, bucket) with a running window, plus the maximum carried
+    in from the key's earlier buckets through a one-row-per-bucket summary.
+    """
+    b = df.withColumn("_bk", bucket)
+    w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_within", F.max(value).over(w))
+    summary = b.groupBy(*keys, "_bk").agg(F.max(value).alias("_bmax"))
+    sw = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry", F.max("_bmax").over(sw)).select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_bk").alias("_s_bk"), "_carry")
+    cond = reduce(lambda x, y: x & y,
+                  [b[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys] + [b["_bk"] == summary["_s_bk"]])
+    joined = b.join(summary, cond, "left")
+    return joined.withColumn(name, F.greatest("_within", "_carry")).select(*df.columns, name)
