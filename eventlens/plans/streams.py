@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import rollups
+from eventlens.plans import activity
 from eventlens.operators.quality.suites import ACTIVITY_SUITE
 from eventlens.schemas import SHOP_TRANSACTIONS as TXN_SCHEMA
 from eventlens.session import run_dir
@@ -110,3 +111,16 @@ def stream_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
                        f"{out}/checkpoints").awaitTermination()
     return spark.read.parquet(f"{out}/results").select(
         "batch_id", "position", "name", "passed", "message")
+
+
+def _closed(sql: str) -> str:
+    """Windows a 10-minute watermark has closed once every row has been seen."""
+    return (f"SELECT * FROM ({sql}) WHERE window_end <= "
+            "(SELECT max(\"timestamp\") FROM activity_log) - INTERVAL 10 MINUTE")
+
+
+STREAM_SESSION_ROLLUP_SQL = _closed(activity.SESSION_ACTIVITY_SQL)
+STREAM_PRODUCT_ROLLUP_SQL = _closed(activity.PRODUCT_PERFORMANCE_SQL)
+STREAM_USER_ROLLUP_SQL = _closed(activity.USER_BEHAVIOR_SQL)
+STREAM_GEO_ROLLUP_SQL = _closed(activity.GEO_ACTIVITY_SQL)
+HOURLY_SALES_UPSERT_JOB_SQL = activity.HOURLY_SALES_SQL
