@@ -44,12 +44,16 @@ def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ())
     turned into event time (epoch milliseconds or ISO-8601 text).
     """
     text = F.col("value").cast("string")
+    # The parse goes through a generator so that it runs once per record: a
+    # later filter on decoded fields (say, on validity) cannot be pushed below
+    # a generator, whereas pushed through a plain projection it would repeat
+    # ``from_json`` once for every field the filter mentions.
     parsed = envelope.select(
         *keep,
         F.col("key").cast("string").alias("key_text"),
         F.col("timestamp").alias("processing_time"),
-        F.json_object_keys(text).isNotNull().alias("_is_object"),
-        F.from_json(text, wire).alias("_j"),
+        F.inline(F.array(F.struct(F.json_object_keys(text).isNotNull().alias("_is_object"),
+                                  F.from_json(text, wire).alias("_j")))),
     )
     fields = []
     for f in wire.fields:
