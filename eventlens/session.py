@@ -39,3 +39,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file rather than a folder (one status lookup, no listing)."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return False
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.schemas import ENVELOPE
-from eventlens.session import prepare
+from eventlens.session import is_single_file, prepare
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,8 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    files = spark.read.format(fmt).load(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+    if is_single_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)
 
