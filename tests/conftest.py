@@ -41,3 +41,8 @@ def sf0001() -> str:
 def odd_dir() -> str:
     return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
         if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")

@@ -56,3 +56,9 @@ def test_rule_episodes_hold_and_gaps(spark):
 def test_evaluate_rules_runs(spark, sf001):
     rows = rows_of(plans.evaluate_rules(spark, sf001))
     assert all(r[4] is None or r[4] - r[3] >= timedelta(minutes=5) for r in rows)
+
+
+def test_inhibition_found_at_larger_scale(spark, sf01):
+    df = plans.inhibit_alerts(spark, sf01)
+    check_against_sql(df, sf01, plans.INHIBIT_ALERTS_SQL)
+    assert df.filter("inhibited").count() > 0
