@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators.quantiles import exact_quantiles
+
 
 # ---------------------------------------------------------------- resolution
 
@@ -317,10 +319,13 @@ class ZScoreCheck(Check):
 class IqrCheck(Check):
     """Outliers strictly outside ``[q1 - t*IQR, q3 + t*IQR]``.
 
-    Exact quartiles use linear interpolation at ``p * (n - 1)``; Spark's
-    ``percentile`` aggregate keeps one counter per *distinct* value, merged
-    across partitions.  For high-cardinality columns set ``approx=True`` to use
-    a fixed-size quantile sketch (rank error at most ``n / accuracy``).
+    Exact quartiles use linear interpolation at ``p * (n - 1)``.  A column
+    with few distinct values (by a cardinality sketch taken in the first pass)
+    gets them from ``percentile``, whose memory grows with distinct values; a
+    high-cardinality column gets them by distributed selection
+    (``exact_quantiles``), so no task ever holds the column.  ``approx=True``
+    uses a fixed-size quantile sketch instead (rank error at most
+    ``n / accuracy``).
     """
 
     name: str
@@ -332,6 +337,7 @@ class IqrCheck(Check):
     check_type: str = "anomaly_check"
     detail_schema: str = ("column_name string, n bigint, q1 double, q3 double, lower_fence double, "
                           "upper_fence double, outliers bigint, passed boolean")
+    few_distinct: int = 100_000
 
     def stage1(self, df):
         self._r = resolve(df, self.column)
@@ -339,21 +345,32 @@ class IqrCheck(Check):
             return {}
         x = as_number(self._r)
         probs = F.array(F.lit(0.25), F.lit(0.75))
-        q = (F.percentile_approx(x, probs, self.accuracy) if self.approx
-             else F.percentile(x, probs))
-        return {"n": F.count(x), "q": q}
+        aggs = {"n": F.count(x)}
+        if self.approx:
+            aggs["q"] = F.percentile_approx(x, probs, self.accuracy)
+        else:
+            aggs["nd"] = F.approx_count_distinct(x)
+        return aggs
 
-    def _fences(self, s1):
-        q1, q3 = (float(v) for v in s1["q"])
-        iqr = q3 - q1
-        return q1, q3, q1 - self.t * iqr, q3 + self.t * iqr
+    def _quartiles(self, df, s1) -> tuple[float, float]:
+        if self.approx:
+            q1, q3 = s1["q"]
+            return float(q1), float(q3)
+        values = df.select(as_number(self._r).alias("x")).filter(F.col("x").isNotNull())
+        if s1["nd"] <= self.few_distinct:
+            q1, q3 = values.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.75)))).first()[0]
+            return float(q1), float(q3)
+        q1, q3 = exact_quantiles(values, [0.25, 0.75], s1["n"])
+        return q1, q3
 
     def stage2(self, df, s1):
         if not self._r.found or not s1["n"]:
             return {}
-        _, _, lo, hi = self._fences(s1)
+        q1, q3 = self._quartiles(df, s1)
+        iqr = q3 - q1
+        self._f = (q1, q3, q1 - self.t * iqr, q3 + self.t * iqr)
         x = as_number(self._r)
-        return {"out": F.count_if((x < F.lit(lo)) | (x > F.lit(hi)))}
+        return {"out": F.count_if((x < F.lit(self._f[2])) | (x > F.lit(self._f[3])))}
 
     def finish(self, s1, s2):
         if not self._r.found:
@@ -362,7 +379,7 @@ class IqrCheck(Check):
         if not s1["n"]:
             return Outcome(False, f"No numeric values in {self.column}",
                            [(self.column, 0, None, None, None, None, None, False)])
-        q1, q3, lo, hi = self._fences(s1)
+        q1, q3, lo, hi = self._f
         out = s2["out"]
         passed = out == 0
         msg = "Check passed" if passed else f"{out} outliers in {self.column} outside [{lo}, {hi}]"
