@@ -19,6 +19,7 @@ from eventlens.functions.time import interval_seconds
 from eventlens.operators.ordering import with_neighbour, with_prior_max
 from eventlens.operators.quality.history import distinct_results
 from eventlens.operators.series import US, select_series, span_minutes
+from eventlens.session import materialize
 
 
 # ------------------------------------------------------- check-run alerting
@@ -98,7 +99,7 @@ _OPS = {">": lambda c, t: c > t, ">=": lambda c, t: c >= t, "<": lambda c, t: c
 QUEUE_SIZE_HIGH = Rule("QueueSizeHigh", "stream_queue_size", ">", 1000, "5 minutes", "critical")
 
 
-def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column) -> DataFrame:
+def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column | datetime) -> DataFrame:
     """Alert episodes from points ``(labels_json, ts, value)`` on a regular tick grid.
 
     An episode is a maximal run of consecutive true ticks.  Starts are true
@@ -121,7 +122,8 @@ def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column) -> DataFra
                             F.floor(F.col("k") / 1440), ["k", "kind"], direction="next", name="nx")
     episodes = paired.filter(F.col("kind") == 0).select(
         "labels_json", F.col("k").alias("k0"), F.col("nx.k").alias("k1"))
-    last_k = F.floor(F.unix_micros(last_tick) / step_us).cast("bigint")
+    last = last_tick if isinstance(last_tick, Column) else F.lit(last_tick).cast("timestamp")
+    last_k = F.floor(F.unix_micros(last) / step_us).cast("bigint")
     fired_k = F.when(F.col("k0") + hold_ticks <= F.col("k1"), F.col("k0") + hold_ticks)
     ep = episodes.select(
         "labels_json", "k0", fired_k.alias("kf"),
@@ -140,7 +142,7 @@ def evaluate_rule(samples: DataFrame, rule: Rule = QUEUE_SIZE_HIGH) -> DataFrame
     """Episodes of a rule over the latest-sample points of its metric."""
     lo, hi = span_minutes(samples)
     points = select_series(samples, rule.metric, rule.matchers, rule.step, rule.lookback, lo, hi)
-    return evaluate_points(points, rule, hi)
+    return evaluate_points(materialize(points), rule, hi)
 
 
 # ------------------------------------------------------------------- routing

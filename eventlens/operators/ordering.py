@@ -45,19 +45,16 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
     })
     # The row each bucket hands to its neighbour bucket: its first row when
     # looking forward (the previous bucket's tail needs it), its last row
-    # when looking back.
+    # when looking back.  One row per key and bucket.
     edges = b.filter("_edge").select(*keys, "_bk", payload.alias("_hand"))
     bw = Window.partitionBy(*keys).orderBy("_bk")
     edges = edges.withColumn("_from", F.lead("_hand").over(bw) if nxt else F.lag("_hand").over(bw))
-    tails = b.filter("_tail")
-    inner = b.filter(~F.col("_tail"))
     e = edges.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("_bk").alias("_e_bk"), "_from")
     cond = reduce(lambda x, y: x & y,
-                  [tails[k].eqNullSafe(e[f"_e_{k}"]) for k in keys] + [tails["_bk"] == e["_e_bk"]])
-    stitched = (tails.join(e, cond, "left")
-                .withColumn(name, F.col("_from"))
-                .select(*inner.columns))
-    return inner.unionByName(stitched).drop("_bk", "_edge", "_tail")
+                  [b[k].eqNullSafe(e[f"_e_{k}"]) for k in keys] + [b["_bk"] == e["_e_bk"]])
+    joined = b.join(e, cond, "left")
+    return joined.withColumn(name, F.when(F.col("_tail"), F.col("_from")).otherwise(F.col(name))) \
+        .select(*df.columns, name)
 
 
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,

@@ -66,13 +66,16 @@ def matches(matchers: Sequence[tuple[str, str, str]]) -> Column:
     return cond
 
 
-def span_minutes(samples: DataFrame) -> tuple[Column, Column]:
-    """First and last whole minute of the samples' time span, as scalar subqueries."""
-    b = samples.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    lo = b.select(F.timestamp_micros(
-        F.ceil(F.unix_micros("lo") / (60 * US)).cast("bigint") * (60 * US))).scalar()
-    hi = b.select(F.date_trunc("minute", "hi")).scalar()
-    return lo, hi
+def span_minutes(samples: DataFrame) -> tuple[datetime | None, datetime | None]:
+    """First and last whole minute of the samples' time span.
+
+    Computed once by a one-row aggregate and used as literals, so every branch
+    of a plan that needs the tick range shares the same constants.
+    """
+    row = samples.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
+        F.timestamp_micros(F.ceil(F.unix_micros("lo") / (60 * US)).cast("bigint") * (60 * US)),
+        F.date_trunc("minute", "hi")).first()
+    return row[0], row[1]
 
 
 def select_series(samples: DataFrame, metric: str,
