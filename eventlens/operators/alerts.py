@@ -7,8 +7,8 @@ be sent, to whom and when, as DataFrames that can be stored and audited.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -91,6 +91,9 @@ class Rule:
     matchers: tuple[tuple[str, str, str], ...] = ()
     step: str = "1 minute"
     lookback: str = "5 minutes"
+    # Optional figure to watch instead of the selected metric:
+    # (samples, first tick, last tick) -> points (labels_json, ts, value).
+    points: Callable[[DataFrame, datetime, datetime], DataFrame] | None = None
 
 
 _OPS = {">": lambda c, t: c > t, ">=": lambda c, t: c >= t, "<": lambda c, t: c < t,

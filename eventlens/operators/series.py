@@ -335,3 +335,44 @@ def duration_histogram(runs: DataFrame, bounds: Sequence[float] = DEFAULT_BOUNDS
     buckets = F.array(*[F.struct(F.lit(float(b)).alias("le"), F.col(f"_b{i}").alias("bucket_count"))
                         for i, b in enumerate(bounds)])
     return agg.select("operation", F.inline(buckets), "sum_seconds", "run_count")
+
+
+# ------------------------------------------------------------ derived figures
+
+def cpu_usage_percent(samples: DataFrame, span: str = "5 minutes",
+                      step: str = "1 minute") -> DataFrame:
+    """CPU busy percentage per instance and tick: 100 - 100 x mean idle rate."""
+    idle = instant_rate(samples, "node_cpu_seconds_total", span, step,
+                        matchers=[("mode", "=", "idle")])
+    return (idle.withColumn("instance", label("instance"))
+            .groupBy("instance", "ts")
+            .agg((F.lit(100.0) - F.lit(100.0) * F.avg("value")).alias("value")))
+
+
+def memory_used_percent(samples: DataFrame, start: datetime | None = None,
+                        end: datetime | None = None) -> DataFrame:
+    """Memory used as a percentage of total, per label set and tick."""
+    if start is None or end is None:
+        start, end = span_minutes(samples)
+    total = select_series(samples, "node_memory_MemTotal_bytes", start=start, end=end)
+    avail = select_series(samples, "node_memory_MemAvailable_bytes", start=start, end=end)
+    return combine_series(total, avail, lambda a, b: F.try_divide(F.lit(100.0) * (a - b), a))
+
+
+def disk_used_percent(samples: DataFrame, start: datetime | None = None,
+                      end: datetime | None = None) -> DataFrame:
+    """Filesystem used as a percentage of its size, per label set and tick."""
+    if start is None or end is None:
+        start, end = span_minutes(samples)
+    avail = select_series(samples, "node_filesystem_avail_bytes", start=start, end=end)
+    size = select_series(samples, "node_filesystem_size_bytes", start=start, end=end)
+    return combine_series(avail, size,
+                          lambda a, b: F.lit(100.0) - F.try_divide(F.lit(100.0) * a, b))
+
+
+def mean_processing_seconds(samples: DataFrame, span: str = "5 minutes",
+                            step: str = "1 minute") -> DataFrame:
+    """Growth rate of the processing-time sum over that of the record count."""
+    a = counter_rate(samples, "stream_processing_seconds_sum", span, step)
+    b = counter_rate(samples, "stream_processing_seconds_count", span, step)
+    return combine_series(a, b, lambda x, y: F.try_divide(x, y))

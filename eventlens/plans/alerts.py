@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import alerts
+from eventlens.operators import alerts, rules
 from eventlens.operators.quality.history import check_summary
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
 from eventlens.sources.tables import ALERT_EPISODES, CHECK_HISTORY, METRIC_SAMPLES, read_table
@@ -117,3 +117,8 @@ SELECT coalesce(labels['alertname'], '') AS alertname, coalesce(labels['job'], '
                           FILTER (WHERE labels['instance'] IS NOT NULL)), []) AS instances
 FROM a GROUP BY 1, 2, 3
 """
+
+
+def shipped_rule_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes of all twenty shipped alert rules over the stored metric samples."""
+    return rules.evaluate_rules(read_table(spark, base_dir, METRIC_SAMPLES))

@@ -86,28 +86,16 @@ def aggregate_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cpu_usage_percent(spark: SparkSession, base_dir: str) -> DataFrame:
     """CPU busy percentage per instance: 100 - 100 x mean idle rate."""
-    idle = series.instant_rate(_samples(spark, base_dir), "node_cpu_seconds_total",
-                               matchers=[("mode", "=", "idle")])
-    return (idle.withColumn("instance", series.label("instance"))
-            .groupBy("instance", "ts")
-            .agg((F.lit(100.0) - F.lit(100.0) * F.avg("value")).alias("value")))
+    return series.cpu_usage_percent(_samples(spark, base_dir))
 
 
 def mean_processing_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
-    samples = _samples(spark, base_dir)
-    a = series.counter_rate(samples, "stream_processing_seconds_sum")
-    b = series.counter_rate(samples, "stream_processing_seconds_count")
-    return series.combine_series(a, b, lambda x, y: F.try_divide(x, y))
+    return series.mean_processing_seconds(_samples(spark, base_dir))
 
 
 def combine_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Memory used as a percentage of total, per instance and tick."""
-    samples = _samples(spark, base_dir)
-    lo, hi = series.span_minutes(samples)
-    total = series.select_series(samples, "node_memory_MemTotal_bytes", start=lo, end=hi)
-    avail = series.select_series(samples, "node_memory_MemAvailable_bytes", start=lo, end=hi)
-    return series.combine_series(total, avail,
-                                 lambda a, b: F.try_divide(F.lit(100.0) * (a - b), a))
+    return series.memory_used_percent(_samples(spark, base_dir))
 
 
 def reduce_series(spark: SparkSession, base_dir: str) -> DataFrame:

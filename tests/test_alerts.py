@@ -62,3 +62,17 @@ def test_inhibition_found_at_larger_scale(spark, sf01):
     df = plans.inhibit_alerts(spark, sf01)
     check_against_sql(df, sf01, plans.INHIBIT_ALERTS_SQL)
     assert df.filter("inhibited").count() > 0
+
+
+def test_shipped_rules_match_single_rule_evaluation(spark, sf001):
+    """The preset run contains exactly the QueueSizeHigh episodes of the single-rule query."""
+    from eventlens.operators import rules
+
+    samples = spark.read.parquet(f"{sf001}/metric_samples.parquet")
+    queue = [r for r in rules.SHIPPED_RULES if r.name == "QueueSizeHigh"]
+    got = rows_of(rules.evaluate_rules(samples, queue))
+    want = rows_of(plans.evaluate_rules(spark, sf001))
+    assert sorted(got, key=repr) == sorted(want, key=repr) and len(got) > 0
+    cpu = [r for r in rules.SHIPPED_RULES if r.name == "HighCpuUsage"]
+    eps = rows_of(rules.evaluate_rules(samples, cpu))
+    assert all(e[4] is None or e[4] - e[3] >= timedelta(minutes=5) for e in eps)
