@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.labels import label_value, labels_json
@@ -258,3 +258,74 @@ def group_alerts(alerts: DataFrame, as_of: datetime,
     return agg.select(*by, "alerts", "firing_count",
                       F.when(F.col("firing_count") > 0, "firing").otherwise("resolved")
                       .alias("status"), "instances")
+
+
+# ------------------------------------------------------------------ throttling
+
+def throttle_notifications(alerts: DataFrame, as_of: datetime,
+                           by: Sequence[str] = ("alertname", "job", "severity"),
+                           wait: str = "30 seconds", interval: str = "5 minutes",
+                           repeat: str = "4 hours") -> DataFrame:
+    """Which group notifications are due up to ``as_of``.
+
+    Alerts are grouped by the ``by`` labels.  A group episode runs while at
+    least one of its alerts fires (firing intervals ``[fired_at, resolved_at)``
+    merged).  Its first notice goes out ``wait`` after the episode starts; the
+    group is then re-evaluated every ``interval``: a changed firing set sends a
+    notice (``resolved`` when it is empty, which ends the episode), an
+    unchanged one is repeated every ``repeat``.
+
+    Episodes are found with a running maximum of end times (no pairs of
+    alerts); the firing set at each tick is fingerprinted by count and
+    ``bit_xor`` of alert hashes, so no set is ever collected.
+    """
+    wait_us, step_us = interval_seconds(wait) * US, interval_seconds(interval) * US
+    repeat_ticks = max(1, interval_seconds(repeat) // interval_seconds(interval))
+    horizon = F.lit(as_of).cast("timestamp")
+    rows = distinct_alerts(alerts).filter(F.col("fired_at").isNotNull()
+                                          & (F.col("fired_at") <= horizon))
+    keyed = rows.select(
+        *[label_value(F.col("labels"), b).alias(b) for b in by],
+        F.xxhash64("alertname", "labels_json", "active_at", "fired_at").alias("aid"),
+        "fired_at",
+        F.coalesce("resolved_at", F.lit(FAR_FUTURE).cast("timestamp")).alias("until"))
+    day = F.date_trunc("day", "fired_at")
+    marked = with_prior_max(keyed, list(by), ["fired_at", "aid"], day, "until", "_prev_until")
+    marked = marked.withColumn("_start", F.when(
+        F.col("_prev_until").isNull() | (F.col("fired_at") > F.col("_prev_until")), F.col("fired_at")))
+    marked = with_prior_max(marked, list(by), ["fired_at", "aid"], day, "_start", "_prev_start")
+    alerts_ep = marked.withColumn("episode_start", F.greatest("_start", "_prev_start"))
+
+    t0 = F.unix_micros("episode_start") + wait_us
+    episodes = alerts_ep.groupBy(*by, "episode_start").agg(F.max("until").alias("episode_end"))
+    # ticks up to the first one at or after the episode's end, and never past as_of
+    last_k = F.least(F.ceil((F.unix_micros("episode_end") - t0) / step_us),
+                     F.floor((F.unix_micros(horizon) - t0) / step_us)).cast("bigint")
+    grid = episodes.withColumn("k", F.explode(F.when(
+        last_k >= 0, F.sequence(F.lit(0).cast("bigint"), last_k))
+        .otherwise(F.array().cast("array<bigint>"))))
+    # each alert counts at the ticks t with fired_at <= t < until
+    k_from = F.greatest(F.lit(0).cast("bigint"),
+                        F.ceil((F.unix_micros("fired_at") - t0) / step_us).cast("bigint"))
+    k_to = F.least(F.ceil((F.unix_micros("until") - t0) / step_us).cast("bigint") - 1,
+                   F.floor((F.unix_micros(horizon) - t0) / step_us).cast("bigint"))
+    firing = (alerts_ep.withColumn("k", F.explode(F.when(
+        k_to >= k_from, F.sequence(k_from, k_to)).otherwise(F.array().cast("array<bigint>"))))
+        .groupBy(*by, "episode_start", "k")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("aid").alias("fp")))
+    state = grid.join(firing, [*by, "episode_start", "k"], "left").withColumns({
+        "n": F.coalesce("n", F.lit(0)), "fp": F.coalesce("fp", F.lit(0).cast("bigint"))})
+    w = Window.partitionBy(*by, "episode_start").orderBy("k")
+    prev = F.lag(F.struct("n", "fp")).over(w)
+    state = state.withColumn("changed", (F.col("k") == 0) | (prev != F.struct("n", "fp")))
+    state = state.withColumn("last_change", F.max(F.when(F.col("changed"), F.col("k"))).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    kind = (F.when(F.col("k") == 0, "firing")
+            .when(F.col("changed") & (F.col("n") == 0), "resolved")
+            .when(F.col("changed"), "changed")
+            .when((F.col("n") > 0) & ((F.col("k") - F.col("last_change")) % repeat_ticks == 0),
+                  "repeat"))
+    return (state.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+            .select(*by, "episode_start",
+                    F.timestamp_micros(t0 + F.col("k") * step_us).alias("notice_ts"),
+                    "kind", F.col("n").alias("firing_alerts")))

@@ -119,6 +119,11 @@ FROM a GROUP BY 1, 2, 3
 """
 
 
+def throttle_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group notices due up to the report time under the shipped wait, interval and repeat."""
+    return alerts.throttle_notifications(read_table(spark, base_dir, ALERT_EPISODES), AS_OF)
+
+
 def shipped_rule_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Episodes of all twenty shipped alert rules over the stored metric samples."""
     return rules.evaluate_rules(read_table(spark, base_dir, METRIC_SAMPLES))

@@ -76,3 +76,78 @@ def test_shipped_rules_match_single_rule_evaluation(spark, sf001):
     cpu = [r for r in rules.SHIPPED_RULES if r.name == "HighCpuUsage"]
     eps = rows_of(rules.evaluate_rules(samples, cpu))
     assert all(e[4] is None or e[4] - e[3] >= timedelta(minutes=5) for e in eps)
+
+
+def test_throttle_notifications_timeline(spark):
+    """Made-up alerts of one group: A fires 0:00-0:20, B fires 0:07-5:00."""
+    t0 = datetime(2025, 3, 3)
+    lab = {"alertname": "X", "job": "j", "severity": "warning"}
+    rows = [("X", {**lab, "instance": "a"}, "warning", t0, t0, t0 + timedelta(minutes=20), 1.0),
+            ("X", {**lab, "instance": "b"}, "warning", t0 + timedelta(minutes=7),
+             t0 + timedelta(minutes=7), t0 + timedelta(hours=5), 1.0)]
+    df = spark.createDataFrame(rows, "alertname string, labels map<string,string>, severity string, "
+                                     "active_at timestamp, fired_at timestamp, resolved_at timestamp, "
+                                     "value double")
+    got = [(r.notice_ts - t0, r.kind, r.firing_alerts) for r in
+           alerts.throttle_notifications(df, t0 + timedelta(days=1)).orderBy("notice_ts").collect()]
+    s = timedelta(seconds=30)
+    assert got == [(s, "firing", 1), (timedelta(minutes=10) + s, "changed", 2),
+                   (timedelta(minutes=20) + s, "changed", 1),
+                   (timedelta(hours=4, minutes=20) + s, "repeat", 1),
+                   (timedelta(hours=5) + s, "resolved", 0)]
+
+
+def _simulate_notices(rows, as_of, wait=timedelta(seconds=30), step=timedelta(minutes=5),
+                      repeat_ticks=48):
+    """Direct evaluation: merge firing intervals per group, walk the ticks, compare sets."""
+    far = datetime(9999, 12, 31)
+    groups = {}
+    seen = set()
+    for r in rows:
+        labels = dict(sorted((r.labels or {}).items()))
+        ident = (r.alertname, tuple(labels.items()), r.severity, r.active_at, r.fired_at,
+                 r.resolved_at, r.value)
+        if r.fired_at is None or r.fired_at > as_of or ident in seen:
+            continue
+        seen.add(ident)
+        key = tuple(labels.get(b, "") for b in ("alertname", "job", "severity"))
+        groups.setdefault(key, []).append((r.fired_at, r.resolved_at or far, ident))
+    out = []
+    for key, items in groups.items():
+        items.sort(key=lambda x: x[0])
+        episodes, cur = [], None
+        for f, u, ident in items:
+            if cur is None or f > cur[1]:
+                cur = [f, u, []]
+                episodes.append(cur)
+            cur[1] = max(cur[1], u)
+            cur[2].append((f, u, ident))
+        for start, end, members in episodes:
+            t, k, prev, last_change = start + wait, 0, None, 0
+            while t <= as_of:
+                firing = frozenset(i for f, u, i in members if f <= t < u)
+                changed = k == 0 or firing != prev
+                if changed:
+                    last_change = k
+                kind = ("firing" if k == 0 else "resolved" if changed and not firing
+                        else "changed" if changed
+                        else "repeat" if firing and (k - last_change) % repeat_ticks == 0 else None)
+                if kind:
+                    out.append((*key, t, kind, len(firing)))
+                if not firing:
+                    break
+                prev, t, k = firing, t + step, k + 1
+    return out
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd_dir"])
+def test_throttle_matches_simulation(spark, request, base):
+    from eventlens.plans.defaults import AS_OF
+
+    d = request.getfixturevalue(base)
+    as_of = AS_OF.replace(tzinfo=None)
+    rows = spark.read.parquet(f"{d}/alert_episodes.parquet").collect()
+    want = sorted(_simulate_notices(rows, as_of), key=repr)
+    got = sorted(((r.alertname, r.job, r.severity, r.notice_ts, r.kind, r.firing_alerts)
+                  for r in plans.throttle_notifications(spark, d).collect()), key=repr)
+    assert got == want and len(got) > 0
