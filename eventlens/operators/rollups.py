@@ -114,17 +114,19 @@ def hourly_metrics(events: DataFrame, as_of: datetime | None = None) -> DataFram
                  F.coalesce(_purchase_revenue(), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
 
 
-def approx_hourly_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per clock hour: exact rows and a HyperLogLog++ estimate of distinct users.
+def approx_hourly_users(events: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Per clock hour: exact rows and a theta-sketch estimate of distinct users.
 
-    The sketch is a fixed-size partial aggregate, so it suits streams and long
+    The sketch is a bounded partial aggregate, so it suits streams and long
     histories where an exact distinct count would shuffle every (hour, user)
-    pair.  With ``rsd = 0.01`` small counts come out exact (HLL++ uses linear
-    counting on its sparse range) and large ones stay within a few percent.
+    pair.  A theta sketch keeps every hash while the distinct count is below
+    its nominal size (2^14 = 16,384 here), so small hours are counted exactly;
+    above that its relative standard error is about 1 / sqrt(16,384) = 0.8 %.
     """
     return (events.groupBy(F.date_trunc("hour", "timestamp").alias("hour_timestamp"))
             .agg(F.count(F.lit(1)).alias("total_events"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_unique_users")))
+                 F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_nom_entries))
+                 .cast("bigint").alias("approx_unique_users")))
 
 
 def hourly_sales(txns: DataFrame) -> DataFrame:

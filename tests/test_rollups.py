@@ -18,3 +18,21 @@ CASES = [
 def test_rollup_matches_sql(spark, sf001, query, sql):
     n = check_against_sql(query(spark, sf001), sf001, sql)
     assert n > 0
+
+
+def test_approx_hourly_users_accuracy(spark, sf001):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from eventlens.operators import rollups
+
+    events = spark.read.parquet(f"{sf001}/activity_log.parquet")
+    j = rollups.approx_hourly_users(events).join(
+        rollups.hourly_metrics(events).select("hour_timestamp", "unique_users"), "hour_timestamp")
+    assert j.filter(F.col("approx_unique_users") != F.col("unique_users")).count() == 0
+    # one made-up hour with 50,000 distinct users: above the sketch's exact range
+    big = spark.range(50_000).select(F.concat(F.lit("user_"), F.col("id").cast("string")).alias("user_id"),
+                                     F.lit(datetime(2025, 3, 3, 1, 30)).alias("timestamp"))
+    est = rollups.approx_hourly_users(big).first()["approx_unique_users"]
+    assert abs(est - 50_000) <= 0.05 * 50_000
