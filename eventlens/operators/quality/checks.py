@@ -162,7 +162,7 @@ class RangeCheck(Check):
     name: str
     ranges: Sequence[tuple[str, float | None, float | None]]
     description: str = ""
-    check_type: str = "value_range_check"
+    check_type: str = "range_check"
     detail_schema: str = ("position int, column_name string, found boolean, below_min bigint, "
                           "above_max bigint, total bigint, percentage double, passed boolean, "
                           "check_passed boolean")
@@ -283,7 +283,7 @@ class ZScoreCheck(Check):
     column: str
     threshold: float = 3.0
     description: str = ""
-    check_type: str = "anomaly_check"
+    check_type: str = "zscore_check"
     detail_schema: str = ("column_name string, n bigint, mean double, std double, outliers bigint, "
                           "passed boolean")
 
@@ -334,7 +334,7 @@ class IqrCheck(Check):
     approx: bool = False
     accuracy: int = 10000
     description: str = ""
-    check_type: str = "anomaly_check"
+    check_type: str = "iqr_check"
     detail_schema: str = ("column_name string, n bigint, q1 double, q3 double, lower_fence double, "
                           "upper_fence double, outliers bigint, passed boolean")
     few_distinct: int = 100_000

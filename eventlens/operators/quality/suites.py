@@ -1,8 +1,9 @@
 """Check suites declared as configuration.
 
 A suite is a list of entries ``{"name", "type", "description", ...parameters}``
-with types ``null_check``, ``value_range_check``, ``uniqueness_check``,
-``schema_check`` and ``anomaly_check`` (method ``zscore`` or ``iqr``).  An
+with types ``null_check``, ``value_range_check`` (or ``range_check``),
+``uniqueness_check``, ``schema_check`` and ``anomaly_check`` (method ``zscore``
+or ``iqr``; also written ``zscore_check``, ``iqr_check``).  An
 unknown type or method is rejected when the suite is built, not skipped.
 """
 
@@ -83,7 +84,12 @@ def build_check(entry: Mapping[str, Any]) -> Check:
     desc = entry.get("description", "")
     if kind == "null_check":
         return NullCheck(name, list(entry["columns"]), float(entry.get("threshold", 0.0)), desc)
-    if kind == "value_range_check":
+    if kind == "zscore_check":
+        return ZScoreCheck(name, entry["column"], float(entry.get("threshold", 3.0)), desc)
+    if kind in ("iqr_check", "approx_iqr_check"):
+        return IqrCheck(name, entry["column"], float(entry.get("threshold", 3.0)),
+                        approx=kind == "approx_iqr_check", description=desc)
+    if kind in ("value_range_check", "range_check"):
         ranges = [(c, lo_hi[0], lo_hi[1]) for c, lo_hi in entry["ranges"].items()]
         return RangeCheck(name, ranges, desc)
     if kind == "uniqueness_check":

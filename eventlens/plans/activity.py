@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import rollups
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
+from eventlens.session import run_dir
+from eventlens.sources import sinks
 from eventlens.sources.tables import ACTIVITY_LOG, SHOP_TRANSACTIONS, read_table
 
 
@@ -118,7 +120,10 @@ GROUP BY 1
 
 
 def run_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.run_metadata(_activity(spark, base_dir), AS_OF)
+    """The trailing hour's run metadata, also appended to a run history stamped ``as_of``."""
+    row = rollups.run_metadata(_activity(spark, base_dir), AS_OF)
+    sinks.append_stamped(row, f"{run_dir(spark, 'run_metadata')}/run_history", AS_OF)
+    return row
 
 
 RUN_METADATA_SQL = f"""

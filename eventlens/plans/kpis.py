@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import anomalies, rollups
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
+from eventlens.session import run_dir
+from eventlens.sources import sinks
 from eventlens.sources.tables import ACTIVITY_LOG, RUN_HISTORY, read_table
 
 
@@ -44,7 +46,10 @@ ORDER BY created_at DESC, job_name ASC, last_processed_timestamp DESC LIMIT 1
 
 
 def kpi_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomalies.kpi_anomalies(_hourly(spark, base_dir), AS_OF)
+    """Latest KPI hour scored against the trailing day; rows are appended to an anomaly history."""
+    scored = anomalies.kpi_anomalies(_hourly(spark, base_dir), AS_OF)
+    sinks.append_stamped(scored, f"{run_dir(spark, 'kpi_anomalies')}/anomaly_history", AS_OF)
+    return scored
 
 
 _LONG_SQL = f"""

@@ -27,6 +27,8 @@ from eventlens.operators.quality.suites import (
     build_suite,
 )
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
+from eventlens.session import run_dir
+from eventlens.sources import sinks
 from eventlens.sources.tables import (
     ACTIVITY_LOG,
     CHECK_HISTORY,
@@ -223,8 +225,15 @@ def run_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------- audits
 
+def _audited(spark: SparkSession, audit: DataFrame, name: str) -> DataFrame:
+    """Append the audit row to a check history (stamped ``as_of``) and return it."""
+    sinks.append_stamped(audits.as_history_rows(audit),
+                         f"{run_dir(spark, name)}/check_history", AS_OF)
+    return audit
+
+
 def audit_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.audit_completeness(_activity(spark, base_dir), AS_OF)
+    return _audited(spark, audits.audit_completeness(_activity(spark, base_dir), AS_OF), "audit_completeness")
 
 
 AUDIT_COMPLETENESS_SQL = f"""
@@ -243,7 +252,7 @@ FROM a
 
 
 def audit_validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.audit_validity(_activity(spark, base_dir), AS_OF)
+    return _audited(spark, audits.audit_validity(_activity(spark, base_dir), AS_OF), "audit_validity")
 
 
 AUDIT_VALIDITY_SQL = f"""
@@ -265,7 +274,7 @@ FROM a
 
 
 def audit_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.audit_uniqueness(_activity(spark, base_dir), AS_OF)
+    return _audited(spark, audits.audit_uniqueness(_activity(spark, base_dir), AS_OF), "audit_uniqueness")
 
 
 AUDIT_UNIQUENESS_SQL = f"""

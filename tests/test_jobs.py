@@ -40,3 +40,32 @@ def test_retention_counts(spark, sf001):
         df = spark.read.parquet(table_path(sf001, table))
         kept = df.filter(F.col(ts) >= F.lit(AS_OF - keep)).count()
         assert got[table] == (kept, df.count() - kept)
+
+
+def test_upsert_rerun_changes_nothing(spark, sf001):
+    from eventlens.sources import sinks
+
+    txns = spark.read.parquet(table_path(sf001, "shop_transactions"))
+    target = run_dir(spark, "upsert-test") + "/t"
+    sinks.upsert(spark, txns, target, ["transaction_id"], order="timestamp")
+    first = sorted(rows_of(sinks.read_versioned(spark, target)), key=repr)
+    sinks.upsert(spark, txns, target, ["transaction_id"], order="timestamp")
+    again = sorted(rows_of(sinks.read_versioned(spark, target)), key=repr)
+    assert first == again
+    assert len(first) == txns.select("transaction_id").distinct().count()
+
+
+def test_side_outputs_written(spark, sf001):
+    import glob
+
+    from eventlens.plans import activity, ingest as ingest_plans
+    from eventlens.session import shared_dir
+
+    ingest_plans.validate_contract(spark, sf001).count()
+    activity.run_metadata(spark, sf001).count()
+    root = shared_dir(spark)
+    quarantine = sorted(glob.glob(f"{root}/validate_contract-*/quarantine"))[-1]
+    q = spark.read.parquet(quarantine)
+    assert q.count() > 0 and {"value_text", "reasons"} <= set(q.columns)
+    hist = sorted(glob.glob(f"{root}/run_metadata-*/run_history"))[-1]
+    assert spark.read.parquet(hist).count() == 1
