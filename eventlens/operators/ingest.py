@@ -254,3 +254,32 @@ def tag_records(envelope: DataFrame, topic: str, keep: Sequence[str] = ("topic",
     decoded = decode(envelope.filter(F.col("topic") == topic), wire, keep=list(keep))
     return (decoded.withColumn("reasons", reasons())
             .withColumn("valid", F.size("reasons") == 0).drop("_is_object"))
+
+
+def topic_validity(envelope: DataFrame) -> DataFrame:
+    """Every record with ``valid`` under its own topic's contract, in one pass.
+
+    Each record is parsed only with its topic's shape (a ``CASE`` on the
+    topic), so all topics share one scan.  Records of other topics are
+    dropped.
+    """
+    text = F.col("value").cast("string")
+    is_object = F.json_object_keys(text).isNotNull()
+    parsed = envelope.filter(F.col("topic").isin(*_TOPIC_SHAPES)).select(
+        "topic", F.col("timestamp").alias("processing_time"), is_object.alias("_is_object"),
+        *[F.when(F.col("topic") == t, F.from_json(text, wire)).alias(f"_j{i}")
+          for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())])
+    required = {"user-activity": ACTIVITY_REQUIRED, "iot-sensors": SENSOR_REQUIRED,
+                "transactions": TRANSACTION_REQUIRED}
+    valid = F.lit(False)
+    for i, t in reversed(list(enumerate(_TOPIC_SHAPES))):
+        j = F.col(f"_j{i}")
+        ok = F.col("_is_object")
+        for c in required[t]:
+            v = event_time(j.getField(c)) if c == "timestamp" else j.getField(c)
+            ok = ok & v.isNotNull()
+        if t == ACTIVITY_TOPIC:
+            et, dt = j.getField("event_type"), j.getField("device_info").getField("device_type")
+            ok = ok & et.isin(*EVENT_TYPES) & (dt.isNull() | dt.isin(*DEVICE_TYPES))
+        valid = F.when(F.col("topic") == t, ok).otherwise(valid)
+    return parsed.select("topic", "processing_time", valid.alias("valid"))

@@ -45,20 +45,16 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def schema_violations(tagged: Mapping[str, DataFrame], size: str = "5 minutes") -> DataFrame:
+def schema_violations(tagged: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Records and contract violations per topic and broker-time window.
 
-    ``tagged`` maps a topic to its decoded records with ``valid`` and
-    ``processing_time`` (the broker time) columns.
+    ``tagged`` holds ``topic``, ``processing_time`` (the broker time; event
+    time may be unreadable) and ``valid``.
     """
-    parts = []
-    for topic, df in tagged.items():
-        agg = df.groupBy(F.window("processing_time", size)).agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(~F.col("valid")).alias("violations"))
-        parts.append(agg.select(F.lit("data_quality_schema_violations").alias("metric"),
-                                F.lit(topic).alias("topic"), F.col("window.end").alias("ts"),
-                                "records", "violations"))
-    return _union(parts)
+    agg = tagged.groupBy("topic", F.window("processing_time", size)).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("valid")).alias("violations"))
+    return agg.select(F.lit("data_quality_schema_violations").alias("metric"), "topic",
+                      F.col("window.end").alias("ts"), "records", "violations")
 
 
 def duplicate_rate(events: DataFrame, key: str = "event_id", size: str = "1 hour",

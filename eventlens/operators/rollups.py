@@ -130,9 +130,14 @@ def approx_hourly_users(events: DataFrame, lg_nom_entries: int = 14) -> DataFram
 
 
 def hourly_sales(txns: DataFrame) -> DataFrame:
-    """Sales totals and transaction counts by UTC hour of day, across all dates."""
+    """Sales totals and transaction counts by UTC hour of day, across all dates.
+
+    Amounts are summed as decimals and cast to double last, so the total does
+    not depend on the order partitions are combined in.
+    """
+    amount = F.col("amount").cast("decimal(38,10)")
     return (txns.groupBy(F.hour("timestamp").alias("hour"))
-            .agg(F.sum("amount").alias("total_sales"),
+            .agg(F.sum(amount).cast("double").alias("total_sales"),
                  F.count(F.lit(1)).alias("transaction_count")))
 
 

@@ -112,7 +112,7 @@ def hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 HOURLY_SALES_SQL = """
 SELECT CAST(hour("timestamp") AS INTEGER) AS hour,
-       sum(amount) AS total_sales,
+       CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_sales,
        count(*) AS transaction_count
 FROM shop_transactions
 GROUP BY 1

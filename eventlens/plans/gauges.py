@@ -43,8 +43,7 @@ FROM shop_transactions GROUP BY 4"""])
 
 def schema_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     env = read_table(spark, base_dir, TOPIC_RECORDS)
-    return gauges.schema_violations({t: ingest.tag_records(env, t, keep=[])
-                                     for t in ("user-activity", "iot-sensors", "transactions")})
+    return gauges.schema_violations(ingest.topic_validity(env))
 
 
 def duplicate_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,13 +42,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names one file rather than a folder (one status lookup, no listing)."""
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is None:
-        return False
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+    """Whether ``path`` names one file rather than a folder.
+
+    One file-status lookup through Hadoop's file system; without access to it,
+    the files a batch read would list are compared with the path instead.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+    except Exception:
+        files = spark.read.parquet(path).inputFiles()
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -116,3 +116,13 @@ def test_keyed_records(spark, sf001):
         obj = json.loads(value)
         assert key == (obj["user_id"] if topic == "transactions" else obj["sensor_id"])
         assert isinstance(obj["timestamp"], int)
+
+
+def test_topic_validity_one_pass_equals_per_topic(spark, sf001):
+    env = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    got = sorted(tuple(r) for r in ingest.topic_validity(env)
+                 .groupBy("topic", "valid").count().collect())
+    want = []
+    for t in ("user-activity", "iot-sensors", "transactions"):
+        want += [tuple(r) for r in ingest.tag_records(env, t).groupBy("topic", "valid").count().collect()]
+    assert got == sorted(want)
