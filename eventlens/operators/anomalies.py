@@ -24,6 +24,21 @@ KPI_METRICS = {
 }
 
 
+def events_for_trailing_hours(events: DataFrame, as_of: datetime,
+                              span: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The events whose clock hour starts at or after ``as_of - span``.
+
+    ``date_trunc('hour', ts) >= t`` holds exactly when ``ts`` is at or after
+    ``t`` rounded up to a whole hour; stated on the bare timestamp, the bound
+    reaches the Parquet scan, so KPIs of the trailing day never read the rest
+    of history.
+    """
+    lo = as_of - span
+    start = lo if lo == lo.replace(minute=0, second=0, microsecond=0) else \
+        lo.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
+    return events.filter(F.col("timestamp") >= F.lit(start))
+
+
 def kpi_history(hourly: DataFrame, as_of: datetime, span: timedelta = timedelta(hours=24)) -> DataFrame:
     """KPI rows with ``hour_timestamp >= as_of - span`` (no upper bound), in time order."""
     recent = hourly.filter(F.col("hour_timestamp") >= F.lit(as_of - span))

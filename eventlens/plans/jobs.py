@@ -38,7 +38,8 @@ def run_hourly_batch(spark: SparkSession, events: DataFrame, as_of: datetime, ou
                              f"{out}/data_quality_checks", as_of)
     kpi = rollups.hourly_metrics(events, as_of)
     sinks.upsert(spark, kpi, f"{out}/hourly_metrics", ["hour_timestamp"])
-    scored = anomalies.kpi_anomalies(rollups.hourly_metrics(events), as_of)
+    recent = anomalies.events_for_trailing_hours(events, as_of)
+    scored = anomalies.kpi_anomalies(rollups.hourly_metrics(recent), as_of)
     sinks.append_stamped(scored, f"{out}/anomaly_detection_results", as_of)
     sinks.append_stamped(rollups.run_metadata(events, as_of), f"{out}/dashboard_metadata", as_of)
     return sinks.read_versioned(spark, f"{out}/hourly_metrics").filter(

@@ -11,12 +11,13 @@ from eventlens.sources import sinks
 from eventlens.sources.tables import ACTIVITY_LOG, RUN_HISTORY, read_table
 
 
-def _hourly(spark, base_dir):
-    return rollups.hourly_metrics(read_table(spark, base_dir, ACTIVITY_LOG))
+def _recent_hourly(spark, base_dir):
+    events = read_table(spark, base_dir, ACTIVITY_LOG)
+    return rollups.hourly_metrics(anomalies.events_for_trailing_hours(events, AS_OF))
 
 
 def kpi_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomalies.kpi_history(_hourly(spark, base_dir), AS_OF)
+    return anomalies.kpi_history(_recent_hourly(spark, base_dir), AS_OF)
 
 
 _HOURLY_SQL = """
@@ -47,7 +48,7 @@ ORDER BY created_at DESC, job_name ASC, last_processed_timestamp DESC LIMIT 1
 
 def kpi_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest KPI hour scored against the trailing day; rows are appended to an anomaly history."""
-    scored = anomalies.kpi_anomalies(_hourly(spark, base_dir), AS_OF)
+    scored = anomalies.kpi_anomalies(_recent_hourly(spark, base_dir), AS_OF)
     sinks.append_stamped(scored, f"{run_dir(spark, 'kpi_anomalies')}/anomaly_history", AS_OF)
     return scored
 

@@ -47,3 +47,15 @@ def test_zero_spread(spark):
         "metric string, labels map<string,string>, ts timestamp, value double")
     got = rows_of(series.series_anomaly(pts, "m"))
     assert got[0][5] == 0.0 and got[0][6] == "LOW"
+
+
+def test_trailing_hours_filter_is_exact(spark, sf001):
+    from datetime import timedelta
+
+    events = spark.read.parquet(f"{sf001}/activity_log.parquet")
+    for as_of in (datetime(2025, 3, 10, 12, 30), datetime(2025, 3, 10, 12, 0),
+                  datetime(2025, 3, 12, 0, 0, 1)):
+        full = rollups.hourly_metrics(events).filter(
+            f"hour_timestamp >= timestamp'{as_of - timedelta(hours=24)}'")
+        pruned = rollups.hourly_metrics(anomalies.events_for_trailing_hours(events, as_of))
+        assert sorted(rows_of(full)) == sorted(rows_of(pruned))
