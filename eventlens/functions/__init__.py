@@ -1,5 +1,6 @@
 """Column-level helpers built only from Spark's built-in expressions."""
 
+from eventlens.functions.columns import project_nested, where_present
 from eventlens.functions.labels import labels_json, label_value, series_key
 from eventlens.functions.numeric import nan_to_null, ratio
 from eventlens.functions.time import (
@@ -18,9 +19,11 @@ __all__ = [
     "label_value",
     "labels_json",
     "nan_to_null",
+    "project_nested",
     "ratio",
     "seconds_between",
     "series_key",
     "tumbling",
+    "where_present",
     "with_time_parts",
 ]

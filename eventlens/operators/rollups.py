@@ -15,6 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import where_present
 from eventlens.functions.time import seconds_between
 
 PURCHASE = "purchase"
@@ -54,7 +55,7 @@ def session_activity(events: DataFrame, size: str = "5 minutes") -> DataFrame:
 def product_performance(events: DataFrame, size: str = "1 hour") -> DataFrame:
     """Per product, category and window: events of any type (``view_count``),
     add-to-cart and purchase counts, purchase revenue (null without purchases)."""
-    agg = (events.filter(F.col("product_id").isNotNull())
+    agg = (where_present(events, "product_id")
            .groupBy("product_id", "product_category", F.window("timestamp", size))
            .agg(F.count("event_id").alias("view_count"),
                 F.count_if(_is("add_to_cart")).alias("add_to_cart_count"),
@@ -81,8 +82,8 @@ def geo_activity(events: DataFrame, size: str = "1 hour", country: str = "countr
                  city: str = "city") -> DataFrame:
     """Per country, city and window for rows with a country, grouped exactly as
     stored: events, purchases, purchase revenue (null without purchases)."""
-    agg = (events.withColumns({"country": F.col(country), "city": F.col(city)})
-           .filter(F.col("country").isNotNull())
+    agg = (where_present(events.withColumns({"country": F.col(country), "city": F.col(city)}),
+                         "country")
            .groupBy("country", "city", F.window("timestamp", size))
            .agg(F.count("event_id").alias("total_events"),
                 F.count_if(_is(PURCHASE)).alias("purchase_count"),

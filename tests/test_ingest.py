@@ -126,3 +126,12 @@ def test_topic_validity_one_pass_equals_per_topic(spark, sf001):
     for t in ("user-activity", "iot-sensors", "transactions"):
         want += [tuple(r) for r in ingest.tag_records(env, t).groupBy("topic", "valid").count().collect()]
     assert got == sorted(want)
+
+
+def test_project_nested_leaf_names(spark, sf001):
+    from eventlens.functions import project_nested
+
+    dec = plans.decode_events(spark, sf001)
+    out = project_nested(dec, ["event_id", "device_info.device_type", "geo_data.*"])
+    assert out.columns == ["event_id", "device_type", "ip_address", "country", "city",
+                           "latitude", "longitude"]
