@@ -40,6 +40,11 @@ def prepare_samples(samples: DataFrame, metric: str | Sequence[str] | None = Non
     return df.dropDuplicates(["metric", "labels_json", "ts", "value"]) if dedupe else df
 
 
+def one_per_ts(pts: DataFrame) -> DataFrame:
+    """One sample per series and timestamp; for differing values at one time, the larger."""
+    return pts.groupBy("metric", "labels_json", "ts").agg(F.max("value").alias("value"))
+
+
 def label(name: str) -> Column:
     """A label's value from ``labels_json``; a missing label is ''."""
     return F.coalesce(F.get_json_object("labels_json", f"$['{name}']"), F.lit(""))
@@ -91,7 +96,7 @@ def select_series(samples: DataFrame, metric: str,
     start_c = start if isinstance(start, Column) else F.lit(start)
     end_c = end if isinstance(end, Column) else F.lit(end)
     step_us, look_us = interval_seconds(step) * US, interval_seconds(lookback) * US
-    pts = prepare_samples(samples, metric)
+    pts = prepare_samples(samples, metric, dedupe=False)
     if matchers:
         pts = pts.filter(matches(matchers))
     d = F.unix_micros("ts") - F.unix_micros(start_c)
@@ -108,10 +113,10 @@ def select_series(samples: DataFrame, metric: str,
 def sample_pairs(samples: DataFrame, metric: str | Sequence[str],
                  matchers: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
     """Each sample with the previous sample of its series: ``prev_ts``, ``prev_value``."""
-    pts = prepare_samples(samples, metric)
+    pts = prepare_samples(samples, metric, dedupe=False)
     if matchers:
         pts = pts.filter(matches(matchers))
-    pts = pts.dropDuplicates(["metric", "labels_json", "ts"])
+    pts = one_per_ts(pts)
     paired = with_neighbour(pts, ["metric", "labels_json"], ["ts"],
                             F.date_trunc("hour", "ts"), ["ts", "value"], direction="prev",
                             name="prev")
@@ -211,7 +216,7 @@ def combine_series(a: DataFrame, b: DataFrame, op) -> DataFrame:
 def reduce_series(samples: DataFrame, metric: str, start: datetime | None = None,
                   end: datetime | None = None) -> DataFrame:
     """One row per series over ``[start, end)``: last, max, mean, sum and sample count."""
-    pts = prepare_samples(samples, metric).dropDuplicates(["metric", "labels_json", "ts"])
+    pts = one_per_ts(prepare_samples(samples, metric, dedupe=False))
     if start is not None:
         pts = pts.filter(F.col("ts") >= F.lit(start))
     if end is not None:
@@ -263,7 +268,7 @@ def last_against_history(points: DataFrame, keys: Sequence[str], ts: str, value:
 def series_anomaly(samples: DataFrame, metric: str = "stream_queue_size",
                    threshold: float = 2.0) -> DataFrame:
     """Last sample of each series against its earlier samples; zero spread scores zero."""
-    pts = prepare_samples(samples, metric).dropDuplicates(["metric", "labels_json", "ts"])
+    pts = one_per_ts(prepare_samples(samples, metric, dedupe=False))
     scored = last_against_history(pts, ["metric", "labels_json"], "ts", "value", True)
     return scored.select("metric", "labels_json", "ts", "value", "expected_value",
                          (F.abs("z") * 100).alias("deviation_percentage"),

@@ -125,3 +125,18 @@ FROM activity_log GROUP BY 1"""
     for c, lo, hi in (("user_id", None, None), ("session_id", None, None),
                       ("event_type", None, None), ("latitude", -90, 90),
                       ("longitude", -180, 180)))
+
+
+ANOMALY_SCORE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{source}' AS source, '{field}' AS field,
+       bucket + INTERVAL 1 HOUR AS ts, max_z,
+       CASE WHEN max_z = 0 THEN 0.0 ELSE max_z / (max_z + 0.75) END AS value
+FROM (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS bucket, max(CASE WHEN s IS NULL OR s = 0 THEN 0.0 ELSE abs(x - m) / s END) AS max_z
+      FROM (SELECT "timestamp" AS ts, CAST({field} AS DOUBLE) AS x FROM {table}
+            WHERE {field} IS NOT NULL AND lower(CAST({field} AS VARCHAR)) NOT LIKE '%nan') v,
+           (SELECT avg(CAST({field} AS DOUBLE)) AS m, stddev_samp(CAST({field} AS DOUBLE)) AS s
+            FROM {table}
+            WHERE {field} IS NOT NULL AND lower(CAST({field} AS VARCHAR)) NOT LIKE '%nan') st
+      GROUP BY 1) w"""
+    for source, table, field in (("user_activity", "activity_log", "product_price"),
+                                 ("transactions", "shop_transactions", "amount")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import ingest, monitoring, series
 from eventlens.operators.quality.history import checks_failing
+from eventlens.plans.quality import CHECKS_FAILING_SQL
 from eventlens.sources.tables import (
     ACTIVITY_LOG,
     CHECK_HISTORY,
@@ -165,3 +166,95 @@ def threshold_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return failing.select("suite", "ts", "failing",
                           monitoring.threshold_band(F.col("failing"),
                                                     monitoring.FAILING_CHECK_STEPS).alias("band"))
+
+
+# ------------------------------------------------------------ SQL statements
+
+def _samples_sql(metric: str, where: str = "") -> str:
+    """Samples of one metric with sorted-label JSON, NaN dropped."""
+    return f"""
+  SELECT metric, to_json(map_from_entries(list_sort(map_entries(labels)))) AS labels_json,
+         labels, ts, value
+  FROM metric_samples
+  WHERE metric = '{metric}' AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan' {where}"""
+
+
+def _select_sql(metric: str, where: str = "") -> str:
+    """Latest sample in (t - 5 min, t] at each whole minute of the table's span."""
+    return f"""
+  WITH b AS (SELECT CAST(ceil(epoch_us(min(ts)) / 60000000.0) AS BIGINT) * 60000000 AS s_us,
+                    CAST(floor(epoch_us(max(ts)) / 60000000.0) AS BIGINT) * 60000000 AS e_us
+             FROM metric_samples),
+  p AS ({_samples_sql(metric, where)}),
+  k AS (SELECT p.*, b.s_us,
+               greatest(0, CAST(ceil((epoch_us(ts) - s_us) / 60000000.0) AS BIGINT)) AS kmin,
+               least(CAST(ceil((epoch_us(ts) - s_us + 300000000) / 60000000.0) AS BIGINT) - 1,
+                     (e_us - s_us) // 60000000) AS kmax
+        FROM p, b),
+  t AS (SELECT metric, labels_json, labels, ts, value, s_us, unnest(range(kmin, kmax + 1)) AS k
+        FROM k WHERE kmax >= kmin),
+  r AS (SELECT *, row_number() OVER (PARTITION BY metric, labels_json, k
+                                     ORDER BY ts DESC, value DESC) AS rn FROM t)
+  SELECT metric, labels_json, labels, make_timestamp(s_us + k * 60000000) AS ts, value
+  FROM r WHERE rn = 1"""
+
+
+SELECT_SERIES_SQL = f"""
+SELECT metric, labels_json, ts, value
+FROM ({_select_sql("up", "AND regexp_full_match(coalesce(labels['job'], ''), 'spark-(master|worker)')")})
+"""
+
+AGGREGATE_SERIES_SQL = f"""
+SELECT metric, '{{"consumergroup":' || to_json(coalesce(labels['consumergroup'], '')) || '}}'
+           AS group_json, ts, CAST(sum(value) AS DOUBLE) AS value
+FROM ({_select_sql("kafka_consumergroup_lag")})
+GROUP BY ALL
+"""
+
+COMBINE_SERIES_SQL = f"""
+SELECT a.labels_json, a.ts,
+       CASE WHEN a.value = 0 THEN NULL ELSE 100.0 * (a.value - b.value) / a.value END AS value
+FROM ({_select_sql("node_memory_MemTotal_bytes")}) a
+JOIN ({_select_sql("node_memory_MemAvailable_bytes")}) b USING (labels_json, ts)
+"""
+
+GAUGE_SERIES_SQL = f"""
+SELECT metric, labels_json, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+       (array_agg(value ORDER BY ts DESC, value DESC))[1] AS value
+FROM ({_samples_sql("stream_queue_size")})
+GROUP BY ALL
+"""
+
+SERIES_ANOMALY_SQL = f"""
+WITH s AS (SELECT metric, labels_json, ts, max(value) AS value
+           FROM ({_samples_sql("stream_queue_size")}) GROUP BY ALL),
+last AS (SELECT metric, labels_json, max(ts) AS lt FROM s GROUP BY ALL),
+h AS (SELECT s.metric, s.labels_json, avg(value) AS mean, stddev_pop(value) AS std
+      FROM s JOIN last USING (metric, labels_json) WHERE ts < lt GROUP BY ALL),
+x AS (SELECT s.metric, s.labels_json, ts, value
+      FROM s JOIN last USING (metric, labels_json) WHERE ts = lt),
+z AS (SELECT x.*, h.mean, CASE WHEN h.std = 0 THEN 0.0 ELSE (value - h.mean) / h.std END AS z
+      FROM x JOIN h USING (metric, labels_json))
+SELECT metric, labels_json, ts, value, mean AS expected_value, abs(z) * 100 AS deviation_percentage,
+       CASE WHEN abs(z) > 3 THEN 'HIGH' WHEN abs(z) > 2.0 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+FROM z
+"""
+
+COUNTER_SERIES_SQL = """
+WITH r AS (SELECT event_type AS lbl, epoch_us("timestamp") AS us FROM activity_log
+           WHERE event_type IS NOT NULL),
+b AS (SELECT epoch_us(min("timestamp")) // 3600000000 + 1 AS first_k,
+             CAST(ceil(epoch_us(max("timestamp")) / 3600000000.0) AS BIGINT) AS last_k
+      FROM activity_log),
+c AS (SELECT lbl, us // 3600000000 + 1 AS k, count(*) AS n FROM r GROUP BY ALL),
+grid AS (SELECT lbl, unnest(range(first_k, last_k + 1)) AS k FROM (SELECT DISTINCT lbl FROM r), b)
+SELECT 'events_total' AS metric, grid.lbl AS event_type, make_timestamp(grid.k * 3600000000) AS ts,
+       CAST(sum(coalesce(c.n, 0)) OVER (PARTITION BY grid.lbl ORDER BY grid.k) AS BIGINT) AS value
+FROM grid LEFT JOIN c USING (lbl, k)
+"""
+
+THRESHOLD_BANDS_SQL = f"""
+SELECT suite, ts, failing,
+       CASE WHEN failing >= 5 THEN 'red' WHEN failing >= 1 THEN 'yellow' ELSE 'green' END AS band
+FROM ({CHECKS_FAILING_SQL})
+"""

@@ -14,6 +14,13 @@ CASES = [
     (gauges.freshness_seconds, gauges.FRESHNESS_SECONDS_SQL),
     (gauges.range_violations, gauges.RANGE_VIOLATIONS_SQL),
     (gauges.tolerance_gate, gauges.TOLERANCE_GATE_SQL),
+    (gauges.anomaly_score, gauges.ANOMALY_SCORE_SQL),
+    (metrics.counter_series, metrics.COUNTER_SERIES_SQL),
+    (metrics.gauge_series, metrics.GAUGE_SERIES_SQL),
+    (metrics.aggregate_series, metrics.AGGREGATE_SERIES_SQL),
+    (metrics.combine_series, metrics.COMBINE_SERIES_SQL),
+    (metrics.series_anomaly, metrics.SERIES_ANOMALY_SQL),
+    (metrics.threshold_bands, metrics.THRESHOLD_BANDS_SQL),
 ]
 
 
@@ -22,13 +29,16 @@ def test_metric_matches_sql(spark, sf001, query, sql):
     assert check_against_sql(query(spark, sf001), sf001, sql) > 0
 
 
-NO_SQL = [metrics.counter_series, metrics.gauge_series,
-          metrics.counter_rate, metrics.instant_rate, metrics.aggregate_series,
-          metrics.cpu_usage_percent, metrics.mean_processing_seconds, metrics.combine_series,
-          metrics.series_anomaly, metrics.processing_delay, metrics.threshold_bands,
-          gauges.schema_violations, gauges.anomaly_score]
+NO_SQL = [metrics.counter_rate, metrics.instant_rate,
+          metrics.cpu_usage_percent, metrics.mean_processing_seconds,
+          metrics.processing_delay, gauges.schema_violations]
 
 
 @pytest.mark.parametrize("query", NO_SQL, ids=[q.__name__ for q in NO_SQL])
 def test_metric_runs(spark, sf001, query):
     assert len(rows_of(query(spark, sf001))) > 0
+
+
+def test_select_series_matches_sql_at_larger_scale(spark, sf01):
+    """The default matchers select spark-master/worker series, present at sf0.1."""
+    assert check_against_sql(metrics.select_series(spark, sf01), sf01, metrics.SELECT_SERIES_SQL) > 0
