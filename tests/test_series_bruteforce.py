@@ -85,3 +85,27 @@ def test_rates_match_python(spark, sf001, metric):
     assert inst.keys() == want_inst.keys()
     bad = [(k, inst[k], want_inst[k]) for k in inst if not math.isclose(inst[k], want_inst[k], rel_tol=1e-9)]
     assert not bad, bad[:3]
+
+
+def test_cpu_and_processing_time_from_rates(spark, sf001):
+    from eventlens.plans import metrics
+
+    samples = spark.read.parquet(f"{sf001}/metric_samples.parquet")
+    idle = series.instant_rate(samples, "node_cpu_seconds_total", matchers=[("mode", "=", "idle")])
+    by_inst = defaultdict(list)
+    for r in idle.collect():
+        by_inst[(json.loads(r.labels_json).get("instance", ""), r.ts)].append(r.value)
+    want = {k: 100 - 100 * sum(v) / len(v) for k, v in by_inst.items()}
+    got = {(r.instance, r.ts): r.value for r in metrics.cpu_usage_percent(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9) for k in got)
+
+    a = {(r.labels_json, r.ts): r.value
+         for r in series.counter_rate(samples, "stream_processing_seconds_sum").collect()}
+    b = {(r.labels_json, r.ts): r.value
+         for r in series.counter_rate(samples, "stream_processing_seconds_count").collect()}
+    want = {k: (a[k] / b[k] if b[k] else None) for k in a.keys() & b.keys()}
+    got = {(r.labels_json, r.ts): r.value for r in metrics.mean_processing_seconds(spark, sf001).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    assert all((got[k] is None and want[k] is None) or math.isclose(got[k], want[k], rel_tol=1e-12)
+               for k in got)
