@@ -72,7 +72,7 @@ def _quarantine(tagged: DataFrame, path: str, checkpoint: str, trigger: Trigger,
 
 
 def land_activity(envelope: DataFrame, lake: str, quarantine: str, checkpoints: str,
-                  trigger: Trigger = DRAIN, dedupe_within: str = "1 day") -> list[StreamingQuery]:
+                  trigger: Trigger = DRAIN, dedupe_within: str = "1 hour") -> list[StreamingQuery]:
     """Decode and validate activity records; land valid events once per event ID by event hour,
     and quarantine the rest with their raw text and reasons."""
     tagged = ingest.tag_records(envelope, ACTIVITY_TOPIC)
@@ -128,7 +128,7 @@ def land_sensors(envelope: DataFrame, lake: str, quarantine: str, checkpoints: s
 
 
 def land_transactions(envelope: DataFrame, lake: str, quarantine: str, checkpoints: str,
-                      trigger: Trigger = DRAIN, dedupe_within: str = "1 day") -> list[StreamingQuery]:
+                      trigger: Trigger = DRAIN, dedupe_within: str = "1 hour") -> list[StreamingQuery]:
     """Valid transactions by date, one per transaction ID; others quarantined."""
     tagged = ingest.tag_records(envelope, TRANSACTION_TOPIC)
     valid = (tagged.filter("valid").withWatermark("processing_time", dedupe_within)
