@@ -36,6 +36,22 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_json(text: Column, wire: T.StructType) -> tuple[Column, T.StructType]:
+    """``from_json`` of ``wire`` plus a corrupt-record field, and the schema used.
+
+    A record that parses cleanly is a JSON object exactly when its text starts
+    with ``{``; callers check object-ness a second time (``json_object_keys``)
+    only for the records the parser flags (broken JSON, or an object with a
+    field of the wrong JSON type), so nearly every record is parsed once.
+    """
+    schema = T.StructType(wire.fields + [T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return parsed, schema
+
+
 def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each record's value as a JSON object of ``wire`` shape.
 
@@ -44,24 +60,29 @@ def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ())
     turned into event time (epoch milliseconds or ISO-8601 text).
     """
     text = F.col("value").cast("string")
+    parsed, _ = parse_json(text, wire)
     # The parse goes through a generator so that it runs once per record: a
     # later filter on decoded fields (say, on validity) cannot be pushed below
     # a generator, whereas pushed through a plain projection it would repeat
     # ``from_json`` once for every field the filter mentions.
-    parsed = envelope.select(
+    staged = envelope.select(
         *keep,
         F.col("key").cast("string").alias("key_text"),
         F.col("timestamp").alias("processing_time"),
-        F.inline(F.array(F.struct(F.json_object_keys(text).isNotNull().alias("_is_object"),
-                                  F.from_json(text, wire).alias("_j")))),
+        *([] if "value" in keep else ["value"]),
+        F.inline(F.array(F.struct(parsed.alias("_j")))),
     )
+    starts_object = F.ltrim(F.col("value").cast("string"), F.lit(" \t\n\r")).startswith("{")
+    is_object = F.when(F.col(f"_j.{CORRUPT}").isNull(), starts_object).otherwise(
+        F.json_object_keys(F.col("value").cast("string")).isNotNull())
     fields = []
     for f in wire.fields:
         c = F.col(f"_j.{f.name}")
         if f.name == "timestamp":
             c = event_time(c)
         fields.append(F.when(F.col("_is_object"), c).alias(f.name))
-    return parsed.select(*keep, "key_text", *fields, "processing_time", "_is_object")
+    with_flag = staged.withColumn("_is_object", is_object)
+    return with_flag.select(*keep, "key_text", *fields, "processing_time", "_is_object")
 
 
 def decode_events(envelope: DataFrame) -> DataFrame:
@@ -264,11 +285,14 @@ def topic_validity(envelope: DataFrame) -> DataFrame:
     dropped.
     """
     text = F.col("value").cast("string")
-    is_object = F.json_object_keys(text).isNotNull()
-    parsed = envelope.filter(F.col("topic").isin(*_TOPIC_SHAPES)).select(
-        "topic", F.col("timestamp").alias("processing_time"), is_object.alias("_is_object"),
-        *[F.when(F.col("topic") == t, F.from_json(text, wire)).alias(f"_j{i}")
-          for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())])
+    staged = envelope.filter(F.col("topic").isin(*_TOPIC_SHAPES)).select(
+        "topic", F.col("timestamp").alias("processing_time"), "value",
+        F.inline(F.array(F.struct(*[F.when(F.col("topic") == t, parse_json(text, wire)[0]).alias(f"_j{i}")
+                                    for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())]))))
+    corrupt = F.coalesce(*[F.col(f"_j{i}.{CORRUPT}") for i in range(len(_TOPIC_SHAPES))])
+    is_object = F.when(corrupt.isNull(), F.ltrim(text, F.lit(" \t\n\r")).startswith("{")).otherwise(
+        F.json_object_keys(text).isNotNull())
+    parsed = staged.withColumn("_is_object", is_object)
     required = {"user-activity": ACTIVITY_REQUIRED, "iot-sensors": SENSOR_REQUIRED,
                 "transactions": TRANSACTION_REQUIRED}
     valid = F.lit(False)
