@@ -285,16 +285,23 @@ def topic_validity(envelope: DataFrame) -> DataFrame:
     dropped.
     """
     text = F.col("value").cast("string")
+    required = {"user-activity": ACTIVITY_REQUIRED, "iot-sensors": SENSOR_REQUIRED,
+                "transactions": TRANSACTION_REQUIRED}
+
+    def needed(topic: str, wire: T.StructType) -> T.StructType:
+        # only the fields the contract reads, so the parser skips the rest
+        names = set(required[topic]) | ({"device_info"} if topic == ACTIVITY_TOPIC else set())
+        return T.StructType([f for f in wire.fields if f.name in names])
+
     staged = envelope.filter(F.col("topic").isin(*_TOPIC_SHAPES)).select(
         "topic", F.col("timestamp").alias("processing_time"), "value",
-        F.inline(F.array(F.struct(*[F.when(F.col("topic") == t, parse_json(text, wire)[0]).alias(f"_j{i}")
-                                    for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())]))))
+        F.inline(F.array(F.struct(*[
+            F.when(F.col("topic") == t, parse_json(text, needed(t, wire))[0]).alias(f"_j{i}")
+            for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())]))))
     corrupt = F.coalesce(*[F.col(f"_j{i}.{CORRUPT}") for i in range(len(_TOPIC_SHAPES))])
     is_object = F.when(corrupt.isNull(), F.ltrim(text, F.lit(" \t\n\r")).startswith("{")).otherwise(
         F.json_object_keys(text).isNotNull())
     parsed = staged.withColumn("_is_object", is_object)
-    required = {"user-activity": ACTIVITY_REQUIRED, "iot-sensors": SENSOR_REQUIRED,
-                "transactions": TRANSACTION_REQUIRED}
     valid = F.lit(False)
     for i, t in reversed(list(enumerate(_TOPIC_SHAPES))):
         j = F.col(f"_j{i}")

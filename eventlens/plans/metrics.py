@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators import ingest, monitoring, series
 from eventlens.operators.quality.history import checks_failing
 from eventlens.plans.quality import CHECKS_FAILING_SQL
+from eventlens.schemas import ACTIVITY_TOPIC, ACTIVITY_WIRE
 from eventlens.sources.tables import (
     ACTIVITY_LOG,
     CHECK_HISTORY,
@@ -157,7 +159,10 @@ FROM topic_records GROUP BY ALL
 
 
 def processing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = ingest.decode_events(read_table(spark, base_dir, TOPIC_RECORDS))
+    """Delay between event time and broker time of activity records; only the event time
+    is parsed out of each record."""
+    env = read_table(spark, base_dir, TOPIC_RECORDS).filter(F.col("topic") == ACTIVITY_TOPIC)
+    decoded = ingest.decode(env, T.StructType([ACTIVITY_WIRE["timestamp"]]))
     return monitoring.processing_delay(decoded)
 
 
