@@ -1,29 +1,16 @@
 """Column-level helpers built only from Spark's built-in expressions."""
 
 from eventlens.functions.columns import project_nested, where_present
-from eventlens.functions.labels import labels_json, label_value, series_key
-from eventlens.functions.numeric import nan_to_null, ratio
-from eventlens.functions.time import (
-    event_time,
-    floor_time,
-    interval_seconds,
-    seconds_between,
-    tumbling,
-    with_time_parts,
-)
+from eventlens.functions.labels import label_value, labels_json
+from eventlens.functions.time import event_time, interval_seconds, seconds_between, with_time_parts
 
 __all__ = [
     "event_time",
-    "floor_time",
     "interval_seconds",
     "label_value",
     "labels_json",
-    "nan_to_null",
     "project_nested",
-    "ratio",
     "seconds_between",
-    "series_key",
-    "tumbling",
     "where_present",
     "with_time_parts",
 ]

@@ -16,10 +16,6 @@ def labels_json(labels: Column) -> Column:
     return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(labels))))
 
 
-def series_key(metric: Column, labels: Column) -> Column:
-    return F.concat_ws("|", metric, labels_json(labels))
-
-
 def label_value(labels: Column, name: str) -> Column:
     """A label's value, with a missing label read as the empty string."""
     return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))

@@ -34,21 +34,6 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), millis).otherwise(F.try_to_timestamp(text))
 
 
-def floor_time(ts: Column, span: str | int) -> Column:
-    """Start of the epoch-aligned span holding ``ts``."""
-    secs = interval_seconds(span)
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(secs * 1_000_000)))
-
-
-def tumbling(df: DataFrame, ts: str, size: str, *, start: str = "window_start",
-             end: str = "window_end") -> DataFrame:
-    """Add epoch-aligned, half-open tumbling window bounds for ``ts``."""
-    secs = interval_seconds(size)
-    return df.withColumn(start, floor_time(F.col(ts), secs)).withColumn(
-        end, F.col(start) + F.make_dt_interval(secs=F.lit(secs)))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with microsecond fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

@@ -15,7 +15,6 @@ are retried one at a time so that only the faulty one fails.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -526,7 +525,3 @@ def summarize(results: DataFrame, by: Sequence[str] = (),
                       (F.col("total_checks") - F.col("passed_checks")).alias("failed_checks"),
                       F.coalesce(F.try_divide(F.col("passed_checks").cast("double"),
                                               F.col("total_checks")), F.lit(0.0)).alias("pass_rate"))
-
-
-def finite(v: float | None) -> float | None:
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v

@@ -17,10 +17,6 @@ from eventlens.functions.time import seconds_between
 from eventlens.operators.quality.checks import as_number, resolve
 
 
-def _window(df: DataFrame, ts: str, size: str):
-    return F.window(ts, size)
-
-
 def null_rate(sources: Mapping[str, tuple[DataFrame, Sequence[str]]],
               size: str = "5 minutes", ts: str = "timestamp") -> DataFrame:
     """Null fraction per source, field and window, as ``data_quality_null_rate`` samples."""
