@@ -81,3 +81,20 @@ def test_restart_from_checkpoint_repeats_nothing(spark, sf001):
     assert lake.count() == lake.select("event_id").distinct().count()
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() == quarantined.select("partition", "offset").distinct().count()
+
+
+def test_raw_text_replaces_invalid_utf8(spark, tmp_path):
+    """Made-up envelopes, one with bytes that are not UTF-8."""
+    from datetime import datetime
+
+    from eventlens.schemas import ENVELOPE
+
+    rows = [(b"k1", b'{"a": 1}', "user-activity", 0, 1, datetime(2025, 3, 3)),
+            (None, b"bad \xff\xfe bytes", "user-activity", 0, 2, datetime(2025, 3, 3))]
+    src = str(tmp_path / "topic_records")
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(src)
+    out = run_dir(spark, "raw-utf8")
+    q = jobs.land_raw_text(topic_stream(spark, TopicSource(path=src)), f"{out}/raw", f"{out}/ck")
+    q.awaitTermination()
+    got = {r.offset: (r.key_text, r.value_text) for r in spark.read.parquet(f"{out}/raw").collect()}
+    assert got == {1: ("k1", '{"a": 1}'), 2: (None, "bad �� bytes")}
