@@ -98,3 +98,25 @@ def test_raw_text_replaces_invalid_utf8(spark, tmp_path):
     q.awaitTermination()
     got = {r.offset: (r.key_text, r.value_text) for r in spark.read.parquet(f"{out}/raw").collect()}
     assert got == {1: ("k1", '{"a": 1}'), 2: (None, "bad �� bytes")}
+
+
+def test_hourly_sales_across_batches_and_restart(spark, sf001, tmp_path):
+    from eventlens.schemas import SHOP_TRANSACTIONS as TXN
+    from eventlens.sources.sinks import read_versioned
+    from eventlens.streaming.sources import table_stream
+
+    txns = spark.read.parquet(table_path(sf001, "shop_transactions"))
+    first, second = txns.randomSplit([0.5, 0.5], seed=7)
+    src = str(tmp_path / "txns")
+    first.repartition(3).write.parquet(src)
+    out = run_dir(spark, "sales-batches")
+    def stream():
+        return table_stream(spark, src, TXN, max_files_per_trigger=1)
+
+    q = jobs.hourly_sales_upserts(spark, stream(), f"{out}/sales", f"{out}/ck")
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    second.repartition(2).write.mode("append").parquet(src)
+    jobs.hourly_sales_upserts(spark, stream(), f"{out}/sales", f"{out}/ck").awaitTermination()
+    got = read_versioned(spark, f"{out}/sales").select("hour", "total_sales", "transaction_count")
+    assert_same(rows_of(got), rows_of(rollups.hourly_sales(txns)))
