@@ -41,8 +41,10 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
     b = b.withColumns({
         name: (F.lead(payload).over(w) if nxt else F.lag(payload).over(w)),
         "_edge": (F.row_number().over(w) == 1) if nxt else (F.row_number().over(wr) == 1),
-        "_tail": (F.row_number().over(wr) == 1) if nxt else (F.row_number().over(w) == 1),
     })
+    # The rows that need a neighbour from another bucket are exactly those the
+    # in-bucket window left without one (the payload struct itself is never null).
+    b = b.withColumn("_tail", F.col(name).isNull())
     # The row each bucket hands to its neighbour bucket: its first row when
     # looking forward (the previous bucket's tail needs it), its last row
     # when looking back.  One row per key and bucket.
