@@ -120,3 +120,18 @@ def test_hourly_sales_across_batches_and_restart(spark, sf001, tmp_path):
     jobs.hourly_sales_upserts(spark, stream(), f"{out}/sales", f"{out}/ck").awaitTermination()
     got = read_versioned(spark, f"{out}/sales").select("hour", "total_sales", "transaction_count")
     assert_same(rows_of(got), rows_of(rollups.hourly_sales(txns)))
+
+
+def test_pipeline_lands_every_topic_and_resumes(spark, sf001):
+    from eventlens.streaming.pipeline import start_pipeline
+
+    out = run_dir(spark, "pipeline")
+    src = TopicSource(path=table_path(sf001, "topic_records"))
+    for _ in range(2):
+        jobs.await_all(start_pipeline(spark, src, f"{out}/lake", f"{out}/ck", jobs.DRAIN))
+    env = spark.read.parquet(table_path(sf001, "topic_records"))
+    assert spark.read.parquet(f"{out}/lake/raw").count() == env.count()
+    landed = spark.read.parquet(f"{out}/lake/activity")
+    assert landed.count() == landed.select("event_id").distinct().count() > 0
+    for name in ("sensors", "transactions", "rollups/session_activity", "rollups/geo_activity"):
+        assert spark.read.parquet(f"{out}/lake/{name}").count() > 0
