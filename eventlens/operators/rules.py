@@ -2,9 +2,9 @@
 
 Each rule names the figure it watches (a selected series, a counter rate, or
 a derived percentage), a comparison, a hold time and a severity.  Metric names
-are those of the stored samples; the shipped rule files name the same figures
-``stream_analytics_*`` (records processed, errors, null rate, schema
-violations, failing checks, anomaly score, processing time, queue size).
+are those of the stored samples (records processed, errors, null rate, schema
+violations, failing checks, anomaly score, processing time, queue size), which
+the shipped rule files write with a different prefix.
 """
 
 from __future__ import annotations
