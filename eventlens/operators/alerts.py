@@ -294,7 +294,9 @@ def throttle_notifications(alerts: DataFrame, as_of: datetime,
     marked = marked.withColumn("_start", F.when(
         F.col("_prev_until").isNull() | (F.col("fired_at") > F.col("_prev_until")), F.col("fired_at")))
     marked = with_prior_max(marked, list(by), ["fired_at", "aid"], day, "_start", "_prev_start")
-    alerts_ep = marked.withColumn("episode_start", F.greatest("_start", "_prev_start"))
+    alerts_ep = materialize(marked.select(
+        *by, "aid", "fired_at", "until",
+        F.greatest("_start", "_prev_start").alias("episode_start")))
 
     t0 = F.unix_micros("episode_start") + wait_us
     episodes = alerts_ep.groupBy(*by, "episode_start").agg(F.max("until").alias("episode_end"))

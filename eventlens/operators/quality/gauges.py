@@ -101,17 +101,16 @@ def anomaly_score(sources: Mapping[str, tuple[DataFrame, str]], size: str = "1 h
                   ts: str = "timestamp") -> DataFrame:
     """Per window, ``z / (z + 0.75)`` of the largest absolute z-score (0.8 means z > 3).
 
-    Mean and sample deviation are taken over the whole table once and enter
-    the windowed aggregate as scalar subqueries.
+    Mean and sample deviation are taken over the whole table once (a one-row
+    aggregate) and enter the windowed aggregate as constants.
     """
     parts = []
     for source, (df, field) in sources.items():
         x = as_number(resolve(df, field))
         vals = df.select(F.col(ts).alias("_ts"), x.alias("_x")).filter(F.col("_x").isNotNull())
-        stats = vals.agg(F.avg("_x").alias("m"), F.stddev_samp("_x").alias("s"))
-        mean, std = stats.select("m").scalar(), stats.select("s").scalar()
-        z = F.when(std.isNull() | (std == 0), F.lit(0.0)).otherwise(
-            F.abs(F.col("_x") - mean) / std)
+        m, sd = vals.agg(F.avg("_x"), F.stddev_samp("_x")).first()
+        z = (F.lit(0.0) if sd is None or sd == 0
+             else F.abs(F.col("_x") - F.lit(m)) / F.lit(sd))
         agg = vals.groupBy(F.window("_ts", size)).agg(F.max(z).alias("max_z"))
         parts.append(agg.select(
             F.lit(source).alias("source"), F.lit(field).alias("field"),

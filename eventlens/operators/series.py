@@ -287,9 +287,12 @@ def counter_series(events: DataFrame, label: str = "event_type", step: str = "1
     step_us = interval_seconds(step) * US
     rows = events.filter(F.col(label).isNotNull()).select(
         F.col(label).alias("lbl"), F.unix_micros("timestamp").alias("us"))
-    bounds = events.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
-    first = bounds.select((F.floor(F.unix_micros("lo") / step_us) + 1).cast("bigint")).scalar()
-    last = bounds.select(F.ceil(F.unix_micros("hi") / step_us).cast("bigint")).scalar()
+    first, last = events.agg(
+        (F.floor(F.unix_micros(F.min("timestamp")) / step_us) + 1).cast("bigint"),
+        F.ceil(F.unix_micros(F.max("timestamp")) / step_us).cast("bigint")).first()
+    if first is None:
+        first, last = 0, -1
+    first, last = F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
     # a row at time ts is counted from the first tick strictly after it
     per_tick = (rows.groupBy("lbl", (F.floor(F.col("us") / step_us) + 1).cast("bigint").alias("k"))
                 .agg(F.count(F.lit(1)).alias("n")))
