@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.operators import ingest
+from eventlens.operators import ingest, monitoring, series
 from eventlens.operators.quality import gauges
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
 from eventlens.sources.tables import (
     ACTIVITY_LOG,
+    METRIC_SAMPLES,
     SENSOR_READINGS,
     SHOP_TRANSACTIONS,
     TOPIC_RECORDS,
@@ -140,3 +142,21 @@ FROM (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS bucket, max(CASE WHEN s IS NULL
       GROUP BY 1) w"""
     for source, table, field in (("user_activity", "activity_log", "product_price"),
                                  ("transactions", "shop_transactions", "amount")))
+
+
+def gauge_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard bands of three gauges: duplicate rate per hour (red at 0.01), freshness per
+    source at the report time (red at 100 s) and queue size per 5 minutes (red at 1,000)."""
+    dup = duplicate_rate(spark, base_dir).select(
+        F.lit("duplicate_rate").alias("gauge"), F.col("source").alias("subject"), "ts", "value",
+        monitoring.threshold_band(F.col("value"), monitoring.DUPLICATE_RATE_STEPS).alias("band"))
+    fresh = freshness_seconds(spark, base_dir).select(
+        F.lit("freshness_seconds").alias("gauge"), F.col("source").alias("subject"),
+        F.lit(AS_OF).cast("timestamp").alias("ts"), "value",
+        F.when(F.col("value").isNotNull(),
+               monitoring.threshold_band(F.col("value"), monitoring.FRESHNESS_STEPS)).alias("band"))
+    queue = series.gauge_series(read_table(spark, base_dir, METRIC_SAMPLES)).select(
+        F.lit("queue_size").alias("gauge"), F.col("labels_json").alias("subject"),
+        F.col("window_start").alias("ts"), "value",
+        monitoring.threshold_band(F.col("value"), monitoring.QUEUE_SIZE_STEPS).alias("band"))
+    return dup.unionByName(fresh).unionByName(queue)

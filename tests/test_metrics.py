@@ -42,3 +42,13 @@ def test_metric_runs(spark, sf001, query):
 def test_select_series_matches_sql_at_larger_scale(spark, sf01):
     """The default matchers select spark-master/worker series, present at sf0.1."""
     assert check_against_sql(metrics.select_series(spark, sf01), sf01, metrics.SELECT_SERIES_SQL) > 0
+
+
+def test_gauge_bands(spark, sf001):
+    rows = rows_of(gauges.gauge_bands(spark, sf001))
+    assert {r[0] for r in rows} == {"duplicate_rate", "freshness_seconds", "queue_size"}
+    for gauge, _, _, value, band in rows:
+        if value is None:
+            continue
+        red = {"duplicate_rate": 0.01, "freshness_seconds": 100, "queue_size": 1000}[gauge]
+        assert band == ("red" if value >= red else "green")
