@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import with_time_parts
@@ -76,9 +77,7 @@ def land_activity(envelope: DataFrame, lake: str, quarantine: str, checkpoints:
     """Decode and validate activity records; land valid events once per event ID by event hour,
     and quarantine the rest with their raw text and reasons."""
     tagged = ingest.tag_records(envelope, ACTIVITY_TOPIC)
-    valid = (tagged.filter("valid").withWatermark("processing_time", dedupe_within)
-             .dropDuplicatesWithinWatermark(["event_id"]))
-    landed = with_time_parts(valid.select(*ACTIVITY_COLUMNS))
+    landed = landed_activity(envelope, dedupe_within)
     return [
         _file_sink(landed, lake, f"{checkpoints}/activity", trigger, "land_activity", ACTIVITY_PARTS),
         _quarantine(tagged, quarantine, f"{checkpoints}/activity_quarantine", trigger,
@@ -86,9 +85,18 @@ def land_activity(envelope: DataFrame, lake: str, quarantine: str, checkpoints:
     ]
 
 
-def landed_activity_stream(spark: SparkSession, lake: str) -> DataFrame:
-    schema = spark.read.parquet(lake).schema
-    return table_stream(spark, lake, schema)
+def landed_activity(envelope: DataFrame, dedupe_within: str = "1 hour") -> DataFrame:
+    """Valid activity events, one per event ID within the window, with event-time parts."""
+    tagged = ingest.tag_records(envelope, ACTIVITY_TOPIC)
+    valid = (tagged.filter("valid").withWatermark("processing_time", dedupe_within)
+             .dropDuplicatesWithinWatermark(["event_id"]))
+    return with_time_parts(valid.select(*ACTIVITY_COLUMNS))
+
+
+def landed_activity_stream(spark: SparkSession, lake: str,
+                           schema: T.StructType | None = None) -> DataFrame:
+    """The landed lake read back as a stream (the schema may come from the landing plan)."""
+    return table_stream(spark, lake, schema or spark.read.parquet(lake).schema)
 
 
 ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -1,8 +1,9 @@
 """The streaming pipeline: every landing job on one source, run until stopped.
 
 ``start_pipeline`` starts activity landing (with quarantine), the four activity
-rollups over the landed lake, sensor and transaction landing, and raw-text
-landing, each with its own checkpoint under ``checkpoints``.  Restarting with
+rollups over the landed lake (once landing has created it), sensor and
+transaction landing, and raw-text landing, each with its own checkpoint under
+``checkpoints``.  Restarting with
 the same folders resumes every query where it stopped.
 """
 
@@ -23,11 +24,11 @@ def _only(source: TopicSource, topic: str) -> TopicSource:
 
 def start_pipeline(spark: SparkSession, source: TopicSource, out: str, checkpoints: str,
                    trigger: jobs.Trigger = jobs.Trigger(), rollups: bool = True) -> list[StreamingQuery]:
-    """Start all landing queries (and, when the lake exists, the rollups); returns the queries."""
+    """Start all landing queries and the rollups; returns the running queries."""
     queries = []
-    queries += jobs.land_activity(topic_stream(spark, _only(source, ACTIVITY_TOPIC)),
-                                  f"{out}/activity", f"{out}/quarantine/activity", checkpoints,
-                                  trigger)
+    activity = topic_stream(spark, _only(source, ACTIVITY_TOPIC))
+    queries += jobs.land_activity(activity, f"{out}/activity", f"{out}/quarantine/activity",
+                                  checkpoints, trigger)
     queries += jobs.land_sensors(topic_stream(spark, _only(source, SENSOR_TOPIC)),
                                  f"{out}/sensors", f"{out}/quarantine/sensors", checkpoints, trigger)
     queries += jobs.land_transactions(topic_stream(spark, _only(source, TRANSACTION_TOPIC)),
@@ -36,12 +37,12 @@ def start_pipeline(spark: SparkSession, source: TopicSource, out: str, checkpoin
     queries.append(jobs.land_raw_text(topic_stream(spark, source), f"{out}/raw", checkpoints,
                                       trigger))
     if rollups:
+        # the rollups read the landed lake, so let landing create it first
         if trigger.available_now:
             jobs.await_all(queries)
-        try:
-            events = jobs.landed_activity_stream(spark, f"{out}/activity")
-        except Exception:
-            events = None  # nothing landed yet: rollups start on the next run
-        if events is not None:
-            queries += jobs.start_rollups(events, f"{out}/rollups", checkpoints, trigger)
+        else:
+            queries[0].processAllAvailable()
+        schema = jobs.landed_activity(activity).schema
+        events = jobs.landed_activity_stream(spark, f"{out}/activity", schema)
+        queries += jobs.start_rollups(events, f"{out}/rollups", checkpoints, trigger)
     return queries

@@ -135,3 +135,19 @@ def test_pipeline_lands_every_topic_and_resumes(spark, sf001):
     assert landed.count() == landed.select("event_id").distinct().count() > 0
     for name in ("sensors", "transactions", "rollups/session_activity", "rollups/geo_activity"):
         assert spark.read.parquet(f"{out}/lake/{name}").count() > 0
+
+
+def test_pipeline_runs_continuously_from_a_fresh_start(spark, sf001):
+    from eventlens.streaming.pipeline import start_pipeline
+
+    out = run_dir(spark, "pipeline-live")
+    src = TopicSource(path=table_path(sf001, "topic_records"))
+    queries = start_pipeline(spark, src, f"{out}/lake", f"{out}/ck", jobs.Trigger(interval="1 second"))
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert len(queries) == 11
+    assert spark.read.parquet(f"{out}/lake/rollups/product_performance").count() > 0
