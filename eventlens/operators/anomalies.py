@@ -94,3 +94,10 @@ def latest_run(runs: DataFrame, as_of: datetime) -> DataFrame:
             .limit(1)
             .select("job_name", "total_records_processed", "processing_duration_seconds", "status",
                     "created_at"))
+
+
+def latest_anomalies(history: DataFrame) -> DataFrame:
+    """The newest scored row per metric of an anomaly history (ties: larger deviation)."""
+    cols = ["value", "expected_value", "deviation_percentage", "severity"]
+    newest = history.groupBy("metric_name").agg(F.max(F.struct("timestamp", *cols)).alias("r"))
+    return newest.select("metric_name", "r.timestamp", *[f"r.{c}" for c in cols])

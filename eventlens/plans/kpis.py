@@ -90,3 +90,19 @@ SELECT metric_name, hour_timestamp AS "timestamp", value, mean AS expected_value
             WHEN abs((value - mean) / std) > 2 THEN 'MEDIUM' ELSE 'LOW' END AS severity
 FROM s WHERE std <> 0
 """
+
+
+def latest_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest anomaly score per KPI metric, from every hour scored against its trailing day."""
+    hourly = rollups.hourly_metrics(read_table(spark, base_dir, ACTIVITY_LOG))
+    return anomalies.latest_anomalies(anomalies.kpi_backfill(hourly))
+
+
+LATEST_ANOMALIES_SQL = f"""
+SELECT metric_name, "timestamp", value, expected_value, deviation_percentage, severity
+FROM (SELECT *, row_number() OVER (PARTITION BY metric_name
+                                   ORDER BY "timestamp" DESC, value DESC, expected_value DESC)
+                AS rn
+      FROM ({KPI_BACKFILL_SQL}))
+WHERE rn = 1
+"""

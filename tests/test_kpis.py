@@ -11,6 +11,7 @@ CASES = [
     (kpis.kpi_history, kpis.KPI_HISTORY_SQL),
     (kpis.kpi_anomalies, kpis.KPI_ANOMALIES_SQL),
     (kpis.latest_run, kpis.LATEST_RUN_SQL),
+    (kpis.latest_anomalies, kpis.LATEST_ANOMALIES_SQL),
 ]
 
 
