@@ -16,6 +16,7 @@ watermark on broker time, so its state does not grow with history.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -58,9 +59,14 @@ TRANSACTION_COLUMNS = ["transaction_id", "user_id", "timestamp", "product_id", "
                        "store_id", "is_online", "processing_time"]
 
 
+def _unique(name: str) -> str:
+    """Query names must be unique among a session's active queries."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str,
                partition_by=(), mode: str = "append", fmt: str = "parquet") -> StreamingQuery:
-    w = (df.writeStream.format(fmt).outputMode(mode).queryName(name)
+    w = (df.writeStream.format(fmt).outputMode(mode).queryName(_unique(name))
          .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -168,7 +174,7 @@ def hourly_sales_upserts(spark: SparkSession, txns: DataFrame, target: str, chec
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, batch, target, ["hour"])
 
-    w = (totals.writeStream.outputMode("update").queryName("hourly_sales_upserts")
+    w = (totals.writeStream.outputMode("update").queryName(_unique("hourly_sales_upserts"))
          .option("checkpointLocation", f"{checkpoints}/hourly_sales").foreachBatch(merge))
     return trigger.apply(w).start()
 
@@ -191,7 +197,7 @@ def stream_checks(events: DataFrame, suite: list[dict], results: str, checkpoint
             rows, "batch_id bigint, position int, name string, passed boolean, message string")
         write_batch(df.drop("batch_id"), results, batch_id)
 
-    w = (events.writeStream.queryName("stream_checks")
+    w = (events.writeStream.queryName(_unique("stream_checks"))
          .option("checkpointLocation", f"{checkpoints}/checks").foreachBatch(run))
     return trigger.apply(w).start()
 
