@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import stored
-from eventlens.llm.token_counts import PIECES, UNEVEN, Remembered, byte_symbols
+from eventlens.llm.token_counts import PIECES, byte_symbols
 
-#: Pieces that one task packs together; more fill sequences no better.
-GROUP_PIECES = 20_000
+#: Pieces that are packed together; more hardly fill sequences better.
+GROUP_PIECES = 10_000
 #: What free tokens, documents and attention cost weigh: tokens decide, the others break ties.
 WEIGHTS = (1.0, 1e-7, 1e-7)
 
@@ -37,21 +37,12 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         byte = {c: b for b, c in byte_symbols().items()}
-        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in self.special}
-        self.encoding = Encoding("own", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=self.special)
-        self.words = Remembered(lambda word: self.plain(" " + word))
-
-    def plain(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+        self.encoding = Encoding("own", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        if "  " in text and UNEVEN.search(text):
-            return self.plain(text)
-        first, *words = text.split(" ")
-        return self.plain(first) + b"".join(map(self.words.__getitem__, words))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").tobytes()
 
 
 @cache
