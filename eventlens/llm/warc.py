@@ -80,7 +80,7 @@ def _write(folder: str, date: str):
                     system, place = open_uri(path)
                     system.create_dir(place.rpartition("/")[0], recursive=True)
                     out = system.open_output_stream(place, compression=None)
-                out.write(compress(make_record(page_id, url, (html or "").encode(), refers_to, date), 6, mtime=0))
+                out.write(compress(make_record(page_id, url, (html or "").encode(), refers_to, date), 2, mtime=0))
                 count += 1
         if out is not None:
             out.close()
