@@ -6,8 +6,10 @@ above the similarity threshold differs in at most ``d`` shingles, so of more tha
 ``d`` pieces of the sketch some are equal (pigeonhole).  Sets of similar size join
 on those pieces; what meets is verified on the sets themselves.
 
-The sketch is far wider than its bits are many and is never written out: a piece
-is the hash of the bits set in it.
+For the pieces the sketch is far wider than its bits are many and is never written
+out: a piece is the hash of the bits set in it.  Common phrases make many unlike
+texts meet, so what met is first screened by the distance of whole, narrow sketches,
+and only texts that pass are read again.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
 from eventlens.llm.shingles import BITS, shingles
+from eventlens.llm.storage import stored
 from eventlens.llm.words import mix
 from eventlens.session import materialize
 
-#: Most shingles and texts that one task compares with as many others.
-BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2_000
+#: Most shingles and texts that are compared with as many others at once.
+BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 4_000
 
 
 @cache
@@ -118,13 +121,26 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def narrow_sketch(item: np.ndarray) -> np.ndarray:
+    """A parity sketch of 64-bit words, with two to four bits for each shingle, at least 256."""
+    width = 1 << max(8, len(item).bit_length() + 1)
+    place = (item & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=width) & 1, bitorder="little").view(np.uint64)
+
+
+def fold(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same set with ``words`` words, no more than it has."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sets in shingles(batch.column(1), size):
+                sketches = [narrow_sketch(sets.item[a:b]).tobytes() for a, b in zip(sets.first, sets.first[1:])]
                 yield pa.record_batch(
-                    [batch.column(0).slice(row, sets.n), pa.array(sets.count), pa.array(sets.fingerprints().view(np.int64))],
-                    ["id", "n_shingles", "node"],
+                    [batch.column(0).slice(row, sets.n), pa.array(sets.count), pa.array(sets.fingerprints().view(np.int64)), pa.array(sketches, pa.binary())],
+                    ["id", "n_shingles", "node", "sketch"],
                 )
 
     return run
@@ -136,37 +152,45 @@ class _Group:
     def __init__(self):
         self.node: list[int] = []
         self.side: list[int] = []
-        self.item: list[np.ndarray] = []
+        self.size: list[int] = []
+        self.sketch: list[np.ndarray] = []
+        self.item: list[np.ndarray] = []  # empty while only sketches are compared
 
     def links(self, percent: int, across: bool) -> Iterator[tuple[int, int]]:
-        size = np.array([len(x) for x in self.item])
-        order = np.argsort(size, kind="stable")
-        size, side = size[order], np.array(self.side)[order]
-        item = [self.item[i] for i in order]
-        parent = list(range(len(item)))
+        order = np.argsort(self.size, kind="stable")
+        node, side, size = (np.array(x)[order] for x in (self.node, self.side, self.size))
+        words = min(map(len, self.sketch))
+        sketch = np.stack([fold(self.sketch[i], words) for i in order])
+        item = [self.item[i] for i in order] if self.item else None
+        parent = list(range(len(order)))
 
         def root(i: int) -> int:
             while parent[i] != i:
                 parent[i] = i = parent[parent[i]]
             return i
 
-        width = 1 << max(10, int(size[-1]).bit_length())
-        sketch = np.stack([np.packbits(np.bincount((x & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).view(np.uint64) for x in item])
-        for i in range(len(item) - 1):
+        for i in range(len(order) - 1):
             end = np.searchsorted(size, size[i] * 100 // percent, "right")
             if end <= i + 1:
                 continue
             most = (size[i] + size[i + 1 : end]) * (100 - percent) // (100 + percent)
-            apart = np.bitwise_count(sketch[i + 1 : end] ^ sketch[i]).sum(1)
+            apart = np.bitwise_count(sketch[i + 1 : end] ^ sketch[i]).sum(1, dtype=np.int64)
             for j in np.flatnonzero((apart <= most) & ((side[i + 1 : end] != side[i]) | (not across))) + i + 1:
                 if root(i) != root(j):
-                    both = size[i] + size[j] - len(np.union1d(item[i], item[j]))
-                    if 100 * both >= percent * (size[i] + size[j] - both):
-                        parent[root(j)] = root(i)
-                        yield self.node[order[i]], self.node[order[j]]
+                    if item is not None:
+                        both = size[i] + size[j] - len(np.union1d(item[i], item[j]))
+                        if 100 * both < percent * (size[i] + size[j] - both):
+                            continue
+                    parent[root(j)] = root(i)
+                    yield int(node[i]), int(node[j])
+
+
+_BLOCK = ["component", "band", "i", "j"]
 
 
-def _verify(size: int, percent: int):
+def _compare(percent: int, size: int | None):
+    """Links within each block: by the sketches given or, with ``size``, by the shingles of the texts given."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, group = None, _Group()
 
@@ -174,21 +198,34 @@ def _verify(size: int, percent: int):
             found = list(group.links(percent, last[2] != last[3])) if len(group.node) > 1 else []
             return pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-        for batch in batches:
-            keys = list(zip(*(batch.column(k).to_pylist() for k in range(4))))
-            side, node = batch.column(4).to_pylist(), batch.column(5).to_pylist()
-            for row, sets in shingles(batch.column(6), size):
-                found = sets.fingerprints().view(np.int64)
+        def rows(batch):
+            """Set size, sketch and shingles of each row; None where an id stands for another text."""
+            if size is None:
+                for n, sketch in zip(batch.column("n").to_pylist(), batch.column("sketch").to_pylist()):
+                    yield n, np.frombuffer(sketch, np.uint64), None
+                return
+            node = np.asarray(batch.column("node"))
+            for row, sets in shingles(batch.column("text"), size):
+                same = sets.fingerprints().view(np.int64) == node[row : row + sets.n]
                 for i in range(sets.n):
-                    if keys[row + i] != last:
-                        if group.node:
-                            yield links()
-                        last, group = keys[row + i], _Group()
-                    if found[i] == node[row + i]:  # else another text under the same id
-                        group.node.append(node[row + i])
-                        group.side.append(side[row + i])
-                        group.item.append(sets.item[sets.first[i] : sets.first[i + 1]])
-        if group.node:
+                    item = sets.item[sets.first[i] : sets.first[i + 1]]
+                    yield (len(item), narrow_sketch(item), item) if same[i] else None
+
+        for batch in batches:
+            keys = zip(*(batch.column(k).to_pylist() for k in _BLOCK))
+            for key, side, node, row in zip(keys, batch.column("side").to_pylist(), batch.column("node").to_pylist(), rows(batch)):
+                if key != last:
+                    if len(group.node) > 1:
+                        yield links()
+                    last, group = key, _Group()
+                if row is not None:
+                    group.node.append(node)
+                    group.side.append(side)
+                    group.size.append(row[0])
+                    group.sketch.append(row[1])
+                    if size is not None:
+                        group.item.append(row[2])
+        if len(group.node) > 1:
             yield links()
 
     return run
@@ -198,6 +235,24 @@ def _lookup(values: np.ndarray, at: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values.tolist())), at + 1)
 
 
+def _blocks(member: DataFrame, percent: int) -> DataFrame:
+    """Deal ``member`` (``component, node, n`` and more) out so that every pair of similar size meets in some block.
+
+    A component's sets split by size band, and large bands into several sides that
+    meet two by two.
+    """
+    table = bands(percent)
+    own = F.size(F.filter(F.array(*map(F.lit, table["low"].tolist())), lambda x: x <= F.col("n"))) - 1
+    member = member.withColumn("own", own)
+    below = F.when((F.col("own") > 0) & (F.col("n") <= _lookup(table["reach"], F.greatest("own", F.lit(1)) - 1)), F.col("own") - 1)
+    member = materialize(member.withColumn("band", F.explode(F.array_compact(F.array("own", below)))).drop("own"))
+    sides = F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int")
+    sides = member.groupBy("component", "band").agg(sides.alias("sides"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    member = member.join(sides, ["component", "band"]).withColumn("side", F.pmod(F.hash("node"), "sides"))
+    member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+    return member.withColumn("i", F.least("side", "other")).withColumn("j", F.greatest("side", "other")).drop("sides", "other")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts linked by a Jaccard similarity of at least ``percent`` on ``size``-word shingles.
 
@@ -205,37 +260,27 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     and ``component_id``, the smallest id reachable by links.  A text without
     words (or null) has no shingles and is linked with nothing.  A row without
     id joins its component but never names it.  Rows may share an id.  No link
-    is lost: texts that share a sketch piece form candidate clusters, and all
-    pairs of similar size within one are compared inside tasks on blocks of
-    bounded size.  Copies count once, and only links that connect are returned.
+    is lost: texts that share a sketch piece form clusters, and all pairs of similar
+    size within one are compared inside tasks, on blocks of bounded size.  Copies count once, and only links that connect are returned.
 
     Sets are told apart by 64-bit hashes: below some billion distinct texts the
     expected number of confused ones is under one.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sets = materialize(texts.mapInArrow(_describe(size), f"id {kind}, n_shingles long, node long"))
+    sets = stored(texts.mapInArrow(_describe(size), f"id {kind}, n_shingles long, node long, sketch binary"), "shingle-sets")
+    one = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
     keys = texts.select("text").mapInArrow(_sketch(size, percent), "key long, node long")
-    near = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "a long, b long")
-    clusters = components(near)
+    met = components(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "a long, b long"))
+    screened = _blocks(one.where("id is not null").join(met, "node"), percent).drop("id")
+    screened = screened.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).mapInArrow(_compare(percent, None), "a long, b long")
 
-    one = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-    table = bands(percent)
-    own = F.size(F.filter(F.array(*map(F.lit, table["low"].tolist())), lambda x: x <= F.col("n"))) - 1
-    member = one.where("id is not null").join(clusters, "node").withColumn("own", own)
-    below = F.when((F.col("own") > 0) & (F.col("n") <= _lookup(table["reach"], F.greatest("own", F.lit(1)) - 1)), F.col("own") - 1)
-    member = materialize(member.withColumn("band", F.explode(F.array_compact(F.array("own", below)))).drop("own"))
-    blocks = F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int")
-    blocks = member.groupBy("component", "band").agg(blocks.alias("blocks"), F.count("*").alias("texts")).where("texts > 1")
-    member = member.join(blocks, ["component", "band"]).withColumn("side", F.pmod(F.hash("node"), "blocks"))
-    member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    member = member.select("component", "band", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "node", "id")
-    group = ["component", "band", "i", "j"]
-    compared = member.join(texts, "id").select(*group, "side", "node", "text").repartition(*group).sortWithinPartitions(*group)
-    linked = components(compared.mapInArrow(_verify(size, percent), "a long, b long"))
-
-    named = one.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    close = one.drop("sketch").where("id is not null").join(components(screened), "node")
+    close = _blocks(close, percent).join(texts, "id").repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
+    linked = components(close.mapInArrow(_compare(percent, size), "a long, b long"))
+
+    named = one.drop("sketch").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = named.select("node", "component", "id")
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(smallest, "component").select("node", "component_id")
