@@ -20,12 +20,11 @@ def components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = materialize(pairs.distinct())
-    seen = None
-    while True:
+    while not _all_stars(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # every node's larger neighbours, and the node, point at its smallest neighbour or itself
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # every node and its smaller neighbours point at the smallest of them
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a")
@@ -33,9 +32,12 @@ def components(edges: DataFrame) -> DataFrame:
             small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         )
         pairs = materialize(small.where("a <> b").distinct())
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def _all_stars(pairs: DataFrame) -> bool:
+    """Whether every node points at one other at most, and no node both points and is pointed at."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("points")).union(pairs.select("b", F.lit(0)))
+    ends = ends.groupBy("node").agg(F.sum("points").alias("out"), F.min("points").alias("least"))
+    return ends.where("out > 1 or out = 1 and least = 0").isEmpty()

@@ -147,7 +147,7 @@ def _describe(size: int):
 
 
 class _Group:
-    """Sets that may be similar; links them into trees, one per component."""
+    """Sets that may be similar; links those that are into stars, one per component."""
 
     def __init__(self):
         self.node: list[int] = []
@@ -182,7 +182,9 @@ class _Group:
                         if 100 * both < percent * (size[i] + size[j] - both):
                             continue
                     parent[root(j)] = root(i)
-                    yield int(node[i]), int(node[j])
+        for i in range(len(order)):
+            if (r := root(i)) != i:
+                yield int(node[r]), int(node[i])
 
 
 _BLOCK = ["component", "band", "i", "j"]
