@@ -26,12 +26,19 @@ def interval_seconds(span: str | int | float) -> int:
     return int(m.group(1)) * _UNITS[m.group(2).lower()]
 
 
+# The last millisecond of the year 9999.
+_LAST_MILLIS = 253_402_300_799_999
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s?(Z|[+-]\d{2}:?\d{2})?)?$"
+
+
 def event_time(text: Column) -> Column:
-    """Event time from wire text: only digits means epoch milliseconds,
-    anything else is ISO-8601 read in the session zone (UTC), with or
-    without a trailing ``Z``.  Unreadable text gives null."""
-    millis = F.timestamp_millis(text.try_cast("bigint"))
-    return F.when(text.rlike(r"^[0-9]+$"), millis).otherwise(F.try_to_timestamp(text))
+    """Event time from wire text: a number means epoch milliseconds (up to
+    the year 9999), a full ISO-8601 date or date and time is read in the session
+    zone (UTC) unless it names its own.  Anything else gives null."""
+    millis = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint")).when(
+        text.rlike(r"^[0-9]+(\.[0-9]+)?([eE]\+?[0-9]+)?$"), text.try_cast("decimal(38,3)").try_cast("bigint"))
+    return F.when(millis <= _LAST_MILLIS, F.timestamp_millis(F.when(millis <= _LAST_MILLIS, millis))).when(
+        text.rlike(_ISO_TIME), F.try_to_timestamp(text))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

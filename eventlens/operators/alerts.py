@@ -177,7 +177,7 @@ def _match(labels: Column, matchers) -> Column:
         elif op == "!=":
             c = v != F.lit(value)
         elif op in ("=~", "!~"):
-            pattern = value if value.startswith("^") and value.endswith("$") else f"^(?:{value})$"
+            pattern = f"^(?:{value})$"
             c = v.rlike(pattern) if op == "=~" else ~v.rlike(pattern)
         else:
             raise ValueError(f"unknown matcher op {op!r}")

@@ -9,7 +9,7 @@ aggregates per target hour.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ def events_for_trailing_hours(events: DataFrame, as_of: datetime,
     of history.
     """
     lo = as_of - span
+    if lo.tzinfo is not None:
+        lo = lo.astimezone(timezone.utc)
     start = lo if lo == lo.replace(minute=0, second=0, microsecond=0) else \
         lo.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
     return events.filter(F.col("timestamp") >= F.lit(start))

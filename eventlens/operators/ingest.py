@@ -43,15 +43,25 @@ def parse_json(text: Column, wire: T.StructType) -> tuple[Column, T.StructType]:
     """``from_json`` of ``wire`` plus a corrupt-record field, and the schema used.
 
     A record that parses cleanly is a JSON object exactly when its text starts
-    with ``{``; callers check object-ness a second time (``json_object_keys``)
-    only for the records the parser flags (broken JSON, or an object with a
-    field of the wrong JSON type), so nearly every record is parsed once.
+    with ``{`` and nothing follows the object; ``is_json_object`` parses a second
+    time only what the parser flags (broken JSON, or an object with a field of the
+    wrong JSON type) or what may hold more than one value.
     """
     schema = T.StructType(wire.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                                      "allowSingleQuotes": "false"})
     return parsed, schema
 
 
+def is_json_object(text: Column, corrupt: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else; ``corrupt`` is what its parse flagged."""
+    bare = F.trim(text, F.lit(" \t\n\r"))
+    unsure = corrupt.isNotNull() | ~bare.endswith("}") | bare.rlike(r"\}\s*\{")
+    alone = F.from_json(F.concat(F.lit("["), F.when(unsure, bare), F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce(bare.startswith("{") & (~unsure | (F.size(alone) == 1)), F.lit(False))
+
+
 def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each record's value as a JSON object of ``wire`` shape.
 
@@ -72,9 +82,7 @@ def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ())
         *([] if "value" in keep else ["value"]),
         F.inline(F.array(F.struct(parsed.alias("_j")))),
     )
-    starts_object = F.ltrim(F.col("value").cast("string"), F.lit(" \t\n\r")).startswith("{")
-    is_object = F.when(F.col(f"_j.{CORRUPT}").isNull(), starts_object).otherwise(
-        F.json_object_keys(F.col("value").cast("string")).isNotNull())
+    is_object = is_json_object(F.col("value").cast("string"), F.col(f"_j.{CORRUPT}"))
     fields = []
     for f in wire.fields:
         c = F.col(f"_j.{f.name}")
@@ -299,9 +307,7 @@ def topic_validity(envelope: DataFrame) -> DataFrame:
             F.when(F.col("topic") == t, parse_json(text, needed(t, wire))[0]).alias(f"_j{i}")
             for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())]))))
     corrupt = F.coalesce(*[F.col(f"_j{i}.{CORRUPT}") for i in range(len(_TOPIC_SHAPES))])
-    is_object = F.when(corrupt.isNull(), F.ltrim(text, F.lit(" \t\n\r")).startswith("{")).otherwise(
-        F.json_object_keys(text).isNotNull())
-    parsed = staged.withColumn("_is_object", is_object)
+    parsed = staged.withColumn("_is_object", is_json_object(text, corrupt))
     valid = F.lit(False)
     for i, t in reversed(list(enumerate(_TOPIC_SHAPES))):
         j = F.col(f"_j{i}")

@@ -10,7 +10,7 @@ partial row per task, not one task holding the key.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,13 @@ def _is(event_type: str) -> Column:
 
 
 def _line_amount() -> Column:
-    """quantity x unit price as an exact decimal; null if either is null."""
-    return F.col("quantity").cast("decimal(10,0)") * F.col("product_price").cast("decimal(20,8)")
+    """quantity x unit price as an exact decimal; null if either is null or beyond 19 whole digits."""
+    return F.col("quantity").cast("decimal(10,0)") * F.col("product_price").try_cast("decimal(27,8)")
 
 
 def _purchase_revenue() -> Column:
     """Sum of quantity x price over purchase rows, as an exact decimal; null if none."""
-    return F.sum(F.when(_is(PURCHASE), _line_amount()))
+    return F.try_sum(F.when(_is(PURCHASE), _line_amount()))
 
 
 def _flatten_window(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -94,6 +94,8 @@ def geo_activity(events: DataFrame, size: str = "1 hour", country: str = "countr
 
 def previous_hour(as_of: datetime) -> tuple[datetime, datetime]:
     """The last complete clock hour before ``as_of``, half-open."""
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(timezone.utc)
     end = as_of.replace(minute=0, second=0, microsecond=0)
     return end - timedelta(hours=1), end
 

@@ -70,7 +70,8 @@ def run_quality_suite(spark: SparkSession, df: DataFrame, suite: str, check_time
     """Run a source's shipped suite; store results, the run summary and channel decisions."""
     checks = build_suite(SUITES[suite])
     outs = evaluate(df, checks)
-    run_id = int(check_timestamp.timestamp()) if run_id is None else run_id
+    if run_id is None:  # one per suite and time
+        run_id = int(check_timestamp.timestamp()) * 100 + list(SUITES).index(suite)
     rows = [(run_id, suite, i, ch.name, ch.check_type, o.passed, o.message, check_timestamp)
             for i, (ch, o) in enumerate(zip(checks, outs))]
     results = spark.createDataFrame(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import rollups
 from eventlens.plans import activity
@@ -62,14 +63,15 @@ def _topics(spark, base_dir, *topics) -> DataFrame:
 
 def activity_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land valid activity by event hour, quarantine the rest, then run the four rollups
-    from the landed lake; returns the landed events."""
+    from the landed lake; returns the landed events, once per event ID."""
     out = run_dir(spark, "activity_stream_job")
     lake = f"{out}/activity"
     jobs.await_all(jobs.land_activity(_topics(spark, base_dir, "user-activity"), lake,
                                       f"{out}/quarantine", f"{out}/checkpoints"))
     jobs.await_all(jobs.start_rollups(jobs.landed_activity_stream(spark, lake), f"{out}/rollups",
                                       f"{out}/checkpoints"))
-    return spark.read.parquet(lake).select(*jobs.ACTIVITY_COLUMNS, *jobs.ACTIVITY_PARTS)
+    landed = spark.read.parquet(lake).select(*jobs.ACTIVITY_COLUMNS, *jobs.ACTIVITY_PARTS)
+    return jobs.first_deliveries(landed, "event_id")
 
 
 def sensor_landing_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,8 +87,9 @@ def transaction_landing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.await_all(jobs.land_transactions(_topics(spark, base_dir, "transactions"),
                                           f"{out}/transactions", f"{out}/quarantine",
                                           f"{out}/checkpoints"))
-    return spark.read.parquet(f"{out}/transactions").select(
+    landed = spark.read.parquet(f"{out}/transactions").select(
         *jobs.TRANSACTION_COLUMNS, "event_year", "event_month", "event_day")
+    return jobs.first_deliveries(landed, "transaction_id")
 
 
 def raw_text_landing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def stream_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.stream_checks(_activity_stream(spark, base_dir), ACTIVITY_SUITE, f"{out}/results",
                        f"{out}/checkpoints").awaitTermination()
     return spark.read.parquet(f"{out}/results").select(
-        "batch_id", "position", "name", "passed", "message")
+        F.col("batch_id").cast("bigint"), "position", "name", "passed", "message")
 
 
 def _closed(sql: str) -> str:

@@ -41,6 +41,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, if it isn't there, in whatever file system ``path`` names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file rather than a folder.
 

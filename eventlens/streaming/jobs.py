@@ -79,11 +79,13 @@ def _quarantine(tagged: DataFrame, path: str, checkpoint: str, trigger: Trigger,
 
 
 def land_activity(envelope: DataFrame, lake: str, quarantine: str, checkpoints: str,
-                  trigger: Trigger = DRAIN, dedupe_within: str = "1 hour") -> list[StreamingQuery]:
-    """Decode and validate activity records; land valid events once per event ID by event hour,
-    and quarantine the rest with their raw text and reasons."""
+                  trigger: Trigger = DRAIN) -> list[StreamingQuery]:
+    """Decode and validate activity records; land every delivery of a valid event by event hour,
+    however late, and quarantine the rest with their raw text and reasons.
+
+    ``first_deliveries`` reads the lake once per event ID."""
     tagged = ingest.tag_records(envelope, ACTIVITY_TOPIC)
-    landed = landed_activity(envelope, dedupe_within)
+    landed = landed_activity(envelope)
     return [
         _file_sink(landed, lake, f"{checkpoints}/activity", trigger, "land_activity", ACTIVITY_PARTS),
         _quarantine(tagged, quarantine, f"{checkpoints}/activity_quarantine", trigger,
@@ -91,12 +93,16 @@ def land_activity(envelope: DataFrame, lake: str, quarantine: str, checkpoints:
     ]
 
 
-def landed_activity(envelope: DataFrame, dedupe_within: str = "1 hour") -> DataFrame:
-    """Valid activity events, one per event ID within the window, with event-time parts."""
+def landed_activity(envelope: DataFrame) -> DataFrame:
+    """Every delivery of a valid activity event, with event-time parts."""
     tagged = ingest.tag_records(envelope, ACTIVITY_TOPIC)
-    valid = (tagged.filter("valid").withWatermark("processing_time", dedupe_within)
-             .dropDuplicatesWithinWatermark(["event_id"]))
-    return with_time_parts(valid.select(*ACTIVITY_COLUMNS))
+    return with_time_parts(tagged.filter("valid").select(*ACTIVITY_COLUMNS))
+
+
+def first_deliveries(landed: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a landed table: the delivery that the broker stored first."""
+    first = F.min_by(F.struct(*landed.columns), "processing_time").alias("row")
+    return landed.groupBy(F.col(key).alias("_key")).agg(first).select("row.*")
 
 
 def landed_activity_stream(spark: SparkSession, lake: str,
@@ -122,8 +128,11 @@ def stream_rollup(events: DataFrame, rollup: Callable[[DataFrame], DataFrame],
 
 def start_rollups(events: DataFrame, out_dir: str, checkpoints: str, trigger: Trigger = DRAIN,
                   delay: str = "10 minutes") -> list[StreamingQuery]:
-    """The four activity rollups, each to its own table and checkpoint."""
-    return [_file_sink(stream_rollup(events, fn, delay), f"{out_dir}/{name}",
+    """The four activity rollups, each to its own table and checkpoint.
+
+    Re-delivered events count once; events later than ``delay`` are left out."""
+    once = events.withWatermark("timestamp", delay).dropDuplicates(["event_id", "timestamp"])
+    return [_file_sink(fn(once), f"{out_dir}/{name}",
                        f"{checkpoints}/{name}", trigger, f"rollup_{name}")
             for name, fn in ROLLUPS.items()]
 
@@ -133,21 +142,21 @@ def land_sensors(envelope: DataFrame, lake: str, quarantine: str, checkpoints: s
     """Valid sensor readings by date and location (every delivery kept); others quarantined."""
     tagged = ingest.tag_records(envelope, SENSOR_TOPIC)
     landed = with_time_parts(tagged.filter("valid").select(*SENSOR_COLUMNS), hour=False)
+    # folder names lose a value's type and emptiness, so the column itself stays in the files
+    landed = landed.withColumn("at_location", F.col("location"))
     return [
         _file_sink(landed, lake, f"{checkpoints}/sensors", trigger, "land_sensors",
-                   ["event_year", "event_month", "event_day", "location"]),
+                   ["event_year", "event_month", "event_day", "at_location"]),
         _quarantine(tagged, quarantine, f"{checkpoints}/sensor_quarantine", trigger,
                     "quarantine_sensors"),
     ]
 
 
 def land_transactions(envelope: DataFrame, lake: str, quarantine: str, checkpoints: str,
-                      trigger: Trigger = DRAIN, dedupe_within: str = "1 hour") -> list[StreamingQuery]:
-    """Valid transactions by date, one per transaction ID; others quarantined."""
+                      trigger: Trigger = DRAIN) -> list[StreamingQuery]:
+    """Every delivery of a valid transaction by date; others quarantined."""
     tagged = ingest.tag_records(envelope, TRANSACTION_TOPIC)
-    valid = (tagged.filter("valid").withWatermark("processing_time", dedupe_within)
-             .dropDuplicatesWithinWatermark(["transaction_id"]))
-    landed = with_time_parts(valid.select(*TRANSACTION_COLUMNS), hour=False)
+    landed = with_time_parts(tagged.filter("valid").select(*TRANSACTION_COLUMNS), hour=False)
     return [
         _file_sink(landed, lake, f"{checkpoints}/transactions", trigger, "land_transactions",
                    ["event_year", "event_month", "event_day"]),

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.schemas import ACTIVITY_TOPIC, SENSOR_TOPIC, TRANSACTION_TOPIC
+from eventlens.session import make_dir
 from eventlens.streaming import jobs
 from eventlens.streaming.sources import TopicSource, topic_stream
 
@@ -37,11 +38,10 @@ def start_pipeline(spark: SparkSession, source: TopicSource, out: str, checkpoin
     queries.append(jobs.land_raw_text(topic_stream(spark, source), f"{out}/raw", checkpoints,
                                       trigger))
     if rollups:
-        # the rollups read the landed lake, so let landing create it first
-        if trigger.available_now:
+        if trigger.available_now:  # one pass: what it landed is there before the rollups start
             jobs.await_all(queries)
         else:
-            queries[0].processAllAvailable()
+            make_dir(spark, f"{out}/activity")
         schema = jobs.landed_activity(activity).schema
         events = jobs.landed_activity_stream(spark, f"{out}/activity", schema)
         queries += jobs.start_rollups(events, f"{out}/rollups", checkpoints, trigger)

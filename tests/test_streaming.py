@@ -1,7 +1,8 @@
 """Streams drained in one micro-batch must equal the batch operators on closed windows,
 and a restart from the checkpoint must neither lose nor repeat rows."""
 
-from datetime import timedelta
+import json
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def test_restart_from_checkpoint_repeats_nothing(spark, sf001):
         jobs.await_all(jobs.land_activity(topic_stream(spark, src), f"{out}/lake",
                                           f"{out}/quarantine", f"{out}/ck"))
     lake = spark.read.parquet(f"{out}/lake")
-    assert lake.count() == lake.select("event_id").distinct().count()
+    records = spark.read.parquet(table_path(sf001, "topic_records"))
+    assert lake.count() == ingest.tag_activity(records).filter("valid").count()
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() == quarantined.select("partition", "offset").distinct().count()
 
@@ -132,7 +134,7 @@ def test_pipeline_lands_every_topic_and_resumes(spark, sf001):
     env = spark.read.parquet(table_path(sf001, "topic_records"))
     assert spark.read.parquet(f"{out}/lake/raw").count() == env.count()
     landed = spark.read.parquet(f"{out}/lake/activity")
-    assert landed.count() == landed.select("event_id").distinct().count() > 0
+    assert landed.count() == ingest.tag_activity(env).filter("valid").count() > 0
     for name in ("sensors", "transactions", "rollups/session_activity", "rollups/geo_activity"):
         assert spark.read.parquet(f"{out}/lake/{name}").count() > 0
 
@@ -151,3 +153,39 @@ def test_pipeline_runs_continuously_from_a_fresh_start(spark, sf001):
             q.stop()
     assert len(queries) == 11
     assert spark.read.parquet(f"{out}/lake/rollups/product_performance").count() > 0
+
+
+def _record(event_id, timestamp, **other):
+    """A made-up valid activity record."""
+    return json.dumps({"event_id": event_id, "user_id": "u", "session_id": "s", "timestamp": timestamp,
+                       "event_type": "view", "page_url": "/", **other})
+
+
+def test_late_and_repeated_events_all_land(spark, tmp_path):
+    """One file per micro-batch: an event three hours late, one re-delivered after three hours,
+    a restart with new data, and records that nothing should choke on."""
+    start = datetime(2025, 3, 3, 12)
+    source = TopicSource(path=f"{tmp_path}/topic", topics=("user-activity",), max_files_per_trigger=1)
+    bad = ["{'event_id': 'q'}", _record("x", 1) + " xyz", _record("x", 1) * 2, _record("far", 9223372036854775807),
+           _record("clock", "12:30:00"), _record("minus", -1000), None]
+
+    def deliver(at, values):
+        rows = [(b"u", None if v is None else v.encode(), "user-activity", 0, hash((at, i)) % 10**9, start + timedelta(hours=at))
+                for i, v in enumerate(values)]
+        spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp") \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+
+    def land():
+        jobs.await_all(jobs.land_activity(topic_stream(spark, source), f"{tmp_path}/lake", f"{tmp_path}/bad", f"{tmp_path}/ck"))
+
+    deliver(0, [_record("a", "2025-03-03T12:00:00Z"), _record("dear", 1741003200000.0, product_price=1e13, quantity=1)])
+    deliver(3, [_record("b", "2025-03-03T15:00:00"), _record("a", "2025-03-03T12:00:00Z"), *bad])
+    deliver(0, [_record("late", "2025-03-03T12:00:01")])
+    land()
+    deliver(9, [_record("new", "2025-03-03T21:00:00"), _record("late", "2025-03-03T12:00:01")])
+    land()
+    landed = spark.read.parquet(f"{tmp_path}/lake")
+    once = jobs.first_deliveries(landed, "event_id")
+    assert sorted(r.event_id for r in once.collect()) == ["a", "b", "dear", "late", "new"]
+    assert landed.count() == 7 and spark.read.parquet(f"{tmp_path}/bad").count() == len(bad)
+    jobs.await_all(jobs.start_rollups(jobs.landed_activity_stream(spark, f"{tmp_path}/lake"), f"{tmp_path}/rollups", f"{tmp_path}/ck"))
