@@ -81,6 +81,8 @@ class Outcome:
     passed: bool
     message: str
     details: list[tuple] = field(default_factory=list)
+    #: Values (for a schema, columns) that broke the check.
+    failures: int = 0
 
 
 class Check:
@@ -151,7 +153,8 @@ class NullCheck(Check):
             msg = f"Null fraction above {self.threshold}: " + ", ".join(bad)
         else:
             msg = "Check passed"
-        return Outcome(passed, msg, [row + (passed,) for row in rows])
+        return Outcome(passed, msg, [row + (passed,) for row in rows],
+                       sum(row[3] or 0 for row in rows if not row[-1]))
 
 
 @dataclass
@@ -193,7 +196,8 @@ class RangeCheck(Check):
             rows.append((i, r.name, True, below, above, total, pct, ok))
         passed = all(row[-1] for row in rows)
         msg = _missing_message(missing) if missing else ("; ".join(bad) if bad else "Check passed")
-        return Outcome(passed, msg, [row + (passed,) for row in rows])
+        return Outcome(passed, msg, [row + (passed,) for row in rows],
+                       sum((row[3] or 0) + (row[4] or 0) for row in rows))
 
 
 @dataclass
@@ -232,7 +236,8 @@ class UniquenessCheck(Check):
             rows.append((i, r.name, True, dups, total, ok))
         passed = all(row[-1] for row in rows)
         msg = _missing_message(missing) if missing else ("; ".join(bad) if bad else "Check passed")
-        return Outcome(passed, msg, [row + (passed,) for row in rows])
+        return Outcome(passed, msg, [row + (passed,) for row in rows],
+                       sum(row[3] or 0 for row in rows if not row[-1]))
 
 
 # Type families of the schema check; any other expected name must equal the
@@ -271,7 +276,8 @@ class SchemaCheck(Check):
         msg = "Check passed" if passed else "Schema mismatch; " + "; ".join(parts)
         if missing:
             msg += " (not found)"
-        return Outcome(passed, msg, [(missing, extra, mistyped, passed)])
+        return Outcome(passed, msg, [(missing, extra, mistyped, passed)],
+                       len(missing) + len(extra) + len(mistyped))
 
 
 @dataclass
@@ -311,20 +317,16 @@ class ZScoreCheck(Check):
         out = s2.get("out", 0)
         passed = out == 0
         msg = "Check passed" if passed else f"{out} outliers in {self.column} (|z| > {self.threshold})"
-        return Outcome(passed, msg, [(self.column, n, mean, std, out, passed)])
+        return Outcome(passed, msg, [(self.column, n, mean, std, out, passed)], out)
 
 
 @dataclass
 class IqrCheck(Check):
     """Outliers strictly outside ``[q1 - t*IQR, q3 + t*IQR]``.
 
-    Exact quartiles use linear interpolation at ``p * (n - 1)``.  A column
-    with few distinct values (by a cardinality sketch taken in the first pass)
-    gets them from ``percentile``, whose memory grows with distinct values; a
-    high-cardinality column gets them by distributed selection
-    (``exact_quantiles``), so no task ever holds the column.  ``approx=True``
-    uses a fixed-size quantile sketch instead (rank error at most
-    ``n / accuracy``).
+    Exact quartiles use linear interpolation at ``p * (n - 1)`` and never hold
+    the column in one task (``exact_quantiles``).  ``approx=True`` uses a
+    fixed-size quantile sketch instead (rank error at most ``n / accuracy``).
     """
 
     name: str
@@ -336,7 +338,6 @@ class IqrCheck(Check):
     check_type: str = "iqr_check"
     detail_schema: str = ("column_name string, n bigint, q1 double, q3 double, lower_fence double, "
                           "upper_fence double, outliers bigint, passed boolean")
-    few_distinct: int = 100_000
 
     def stage1(self, df):
         self._r = resolve(df, self.column)
@@ -347,8 +348,6 @@ class IqrCheck(Check):
         aggs = {"n": F.count(x)}
         if self.approx:
             aggs["q"] = F.percentile_approx(x, probs, self.accuracy)
-        else:
-            aggs["nd"] = F.approx_count_distinct(x)
         return aggs
 
     def _quartiles(self, df, s1) -> tuple[float, float]:
@@ -356,9 +355,6 @@ class IqrCheck(Check):
             q1, q3 = s1["q"]
             return float(q1), float(q3)
         values = df.select(as_number(self._r).alias("x")).filter(F.col("x").isNotNull())
-        if s1["nd"] <= self.few_distinct:
-            q1, q3 = values.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.75)))).first()[0]
-            return float(q1), float(q3)
         q1, q3 = exact_quantiles(values, [0.25, 0.75], s1["n"])
         return q1, q3
 
@@ -382,7 +378,7 @@ class IqrCheck(Check):
         out = s2["out"]
         passed = out == 0
         msg = "Check passed" if passed else f"{out} outliers in {self.column} outside [{lo}, {hi}]"
-        return Outcome(passed, msg, [(self.column, s1["n"], q1, q3, lo, hi, out, passed)])
+        return Outcome(passed, msg, [(self.column, s1["n"], q1, q3, lo, hi, out, passed)], out)
 
 
 @dataclass

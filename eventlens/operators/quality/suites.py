@@ -3,8 +3,9 @@
 A suite is a list of entries ``{"name", "type", "description", ...parameters}``
 with types ``null_check``, ``value_range_check`` (or ``range_check``),
 ``uniqueness_check``, ``schema_check`` and ``anomaly_check`` (method ``zscore``
-or ``iqr``; also written ``zscore_check``, ``iqr_check``).  An
-unknown type or method is rejected when the suite is built, not skipped.
+or ``iqr``; also written ``zscore_check``, ``iqr_check``).  Ranges are a map
+``ranges`` of ``[min, max]`` or a list ``column_ranges`` of ``{column, min, max}``;
+a schema is ``expected`` or ``expected_schema``.  An unknown type or method is rejected when the suite is built, not skipped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from eventlens.operators.alerts import Channel
 from eventlens.operators.quality.checks import (
     Check,
     IqrCheck,
@@ -90,13 +92,17 @@ def build_check(entry: Mapping[str, Any]) -> Check:
         return IqrCheck(name, entry["column"], float(entry.get("threshold", 3.0)),
                         approx=kind == "approx_iqr_check", description=desc)
     if kind in ("value_range_check", "range_check"):
-        ranges = [(c, lo_hi[0], lo_hi[1]) for c, lo_hi in entry["ranges"].items()]
+        if "column_ranges" in entry:
+            ranges = [(r["column"], r.get("min"), r.get("max")) for r in entry["column_ranges"]]
+        else:
+            ranges = [(c, lo_hi[0], lo_hi[1]) for c, lo_hi in entry["ranges"].items()]
         return RangeCheck(name, ranges, desc)
     if kind == "uniqueness_check":
         return UniquenessCheck(name, list(entry["columns"]),
                                bool(entry.get("should_be_unique", True)), desc)
     if kind == "schema_check":
-        return SchemaCheck(name, dict(entry["expected"]), desc)
+        expected = entry["expected_schema"] if "expected_schema" in entry else entry["expected"]
+        return SchemaCheck(name, dict(expected), desc)
     if kind == "anomaly_check":
         method = entry.get("method", "zscore")
         t = float(entry.get("threshold", 3.0))
@@ -113,18 +119,34 @@ def build_suite(entries: Sequence[Mapping[str, Any]]) -> list[Check]:
     return [build_check(e) for e in entries]
 
 
-def load_suite(path: str) -> list[Check]:
-    """Build a suite from a JSON (or, when PyYAML is installed, YAML) file."""
+def _read_config(path: str) -> Any:
+    """A JSON (or, when PyYAML is installed, YAML) file."""
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
     if path.endswith((".yaml", ".yml")):
         import yaml  # optional dependency
 
-        data = yaml.safe_load(text)
-    else:
-        data = json.loads(text)
-    entries = data["checks"] if isinstance(data, dict) else data
-    return build_suite(entries)
+        return yaml.safe_load(text)
+    return json.loads(text)
+
+
+def load_suite(path: str) -> list[Check]:
+    """Build the suite that a configuration file lists, at its top or under ``checks``."""
+    data = _read_config(path)
+    return build_suite(data["checks"] if isinstance(data, dict) else data)
+
+
+def load_channels(path: str) -> list[Channel]:
+    """The alert channels under ``alerting`` in a configuration file.
+
+    Each has ``enabled``, ``threshold`` and where it sends to: ``recipients``, or a
+    ``channel`` behind a ``webhook``.
+    """
+    found = []
+    for name, entry in _read_config(path).get("alerting", {}).items():
+        to = ",".join(entry.get("recipients") or []) or entry.get("channel") or entry.get("webhook")
+        found.append(Channel(name, bool(entry.get("enabled", False)), entry.get("threshold"), to))
+    return found
 
 
 SUITES = {

@@ -1,21 +1,10 @@
 """Exact quantiles without gathering a column in one task.
 
-``percentile`` keeps one counter per distinct value and merges them in a
-single task for a global quantile, so its memory grows with the column's
-cardinality.  ``exact_quantiles`` instead selects the needed order statistics
-by bracketing:
-
-1. a quantile sketch (``percentile_approx``, rank error at most m / accuracy)
-   proposes a value interval around each target rank;
-2. one counting pass checks that the rank lies inside it (values below the
-   interval, values inside it);
-3. while an interval holds more than ``small`` values, the sketch is run again
-   on just those values, shrinking it by about ``accuracy / 4`` per round;
-4. the final small interval is sorted and the value at the target offset taken.
-
-Every pass is a distributed aggregate; the only sort is of at most ``small``
-values.  Quantiles use linear interpolation between the order statistics at
-``p * (n - 1)`` (0-based), like ``percentile``.
+Equal values are counted first, so a frequent value is one row.  The counts are
+then dealt out by ranges of the value: each range's total tells which ranges hold
+the ranks asked for, and only those are numbered.  All ranks share the same
+passes, and the method is the same at every size.  Quantiles interpolate linearly
+between the values of rank ``p * (n - 1)`` (from 0), like ``percentile``.
 """
 
 from __future__ import annotations
@@ -23,81 +12,33 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import materialize
 
-MAX_ACCURACY = 1_000_000
-
-
-def _bracket(values: DataFrame, lo: float | None, hi: float | None) -> DataFrame:
-    inside = values
-    if lo is not None:
-        inside = inside.filter(F.col("x") >= F.lit(lo))
-    if hi is not None:
-        inside = inside.filter(F.col("x") <= F.lit(hi))
-    return inside
-
-
-def _from_value_counts(inside: DataFrame, r: int) -> float:
-    """Rank ``r`` from per-value counts, for a bracket with few distinct values."""
-    seen = 0
-    for row in inside.groupBy("x").count().orderBy("x").collect():
-        seen += row["count"]
-        if r < seen:
-            return float(row["x"])
-    raise ValueError("rank outside the bracket")
 
-
-def _order_statistic(values: DataFrame, k: int, n: int, accuracy: int, small: int) -> float:
-    """The value of 0-based rank ``k`` among ``n`` values in column ``x``.
-
-    Invariant: ``below`` values lie under the bracket ``[lo, hi]``, ``m`` inside
-    it, and the target rank ``r = k - below`` is inside (``0 <= r < m``).
-    """
-    lo, hi, below, m = None, None, 0, n
-    while True:
-        inside = _bracket(values, lo, hi)
-        r = k - below
-        if m <= small:
-            return float(inside.orderBy("x").offset(r).limit(1).first()[0])
-        slack = 2.0 * m / accuracy + 1
-        probs = [max(0.0, (r - slack) / m), min(1.0, (r + slack + 1) / m)]
-        a, b = inside.agg(F.percentile_approx("x", probs, accuracy)).first()[0]
-        c = inside.agg(F.count_if(F.col("x") < F.lit(a)).alias("lt"),
-                       F.count_if(F.col("x") <= F.lit(b)).alias("le")).first()
-        if c["lt"] <= r < c["le"]:
-            if a == b:
-                return float(a)
-            if c["le"] - c["lt"] < m:
-                lo, hi, below, m = a, b, below + c["lt"], c["le"] - c["lt"]
-                continue
-        # No progress: heavy duplicates at the bracket ends, or a loose sketch.
-        if inside.select("x").distinct().limit(small + 1).count() <= small:
-            return _from_value_counts(inside, r)
-        if accuracy >= MAX_ACCURACY:
-            return float(inside.orderBy("x").offset(r).limit(1).first()[0])
-        accuracy = min(accuracy * 8, MAX_ACCURACY)
-
-
-def exact_quantiles(values: DataFrame, probs: Sequence[float], n: int | None = None,
-                    accuracy: int = 10000, small: int = 200_000) -> list[float | None]:
-    """Exact linearly interpolated quantiles of column ``x`` (nulls and NaN already removed)."""
+def exact_quantiles(values: DataFrame, probs: Sequence[float], n: int | None = None) -> list[float | None]:
+    """Exact quantiles of column ``x`` (nulls and NaN already removed); None without values."""
     if n is None:
         n = values.count()
     if n == 0:
         return [None for _ in probs]
-    cache: dict[int, float] = {}
-
-    def stat(k: int) -> float:
-        if k not in cache:
-            cache[k] = _order_statistic(values, k, n, accuracy, small)
-        return cache[k]
-
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        v_lo = stat(lo)
-        out.append(v_lo if hi == lo else v_lo + (pos - lo) * (stat(hi) - v_lo))
-    return out
+    places = [p * (n - 1) for p in probs]
+    ranks = sorted({f(at) for at in places for f in (math.floor, math.ceil)})
+
+    counts = values.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    counts = materialize(counts.repartitionByRange("x").withColumn("part", F.spark_partition_id()))
+    # one row per partition, so this window stays small
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("part").agg(F.sum("c").alias("total"))
+    parts = parts.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    holds = [(F.col("before") <= r) & (F.col("before") + F.col("total") > r) for r in ranks]
+    parts = parts.filter(F.exists(F.array(*holds), lambda h: h)).select("part", "before")
+
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy("part").orderBy("x"))
+    numbered = counts.join(parts, "part").select("x", upto.alias("upto"))
+    found = numbered.agg(*[F.min(F.when(F.col("upto") > r, F.col("x"))) for r in ranks]).first()
+    value = dict(zip(ranks, map(float, found)))
+    return [value[math.floor(at)] + (at - math.floor(at)) * (value[math.ceil(at)] - value[math.floor(at)])
+            for at in places]

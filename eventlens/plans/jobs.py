@@ -67,20 +67,27 @@ def kpi_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_quality_suite(spark: SparkSession, df: DataFrame, suite: str, check_timestamp: datetime,
                       out: str, run_id: int | None = None) -> DataFrame:
-    """Run a source's shipped suite; store results, the run summary and channel decisions."""
+    """Run a source's shipped suite; add results, the run summary and channel decisions to
+    the histories under ``out``.  A rerun for the same time adds nothing.  A check that could
+    not run counts as one failure."""
     checks = build_suite(SUITES[suite])
     outs = evaluate(df, checks)
     if run_id is None:  # one per suite and time
         run_id = int(check_timestamp.timestamp()) * 100 + list(SUITES).index(suite)
-    rows = [(run_id, suite, i, ch.name, ch.check_type, o.passed, o.message, check_timestamp)
+    total = df.count()
+    # failure_count is a 32-bit column
+    failures = [0 if o.passed else min(max(o.failures, 1), 2**31 - 1) for o in outs]
+    rows = [(run_id, suite, i, ch.name, ch.check_type, o.passed, o.message, failures[i], total,
+             check_timestamp)
             for i, (ch, o) in enumerate(zip(checks, outs))]
     results = spark.createDataFrame(
         rows, "run_id bigint, suite string, position int, check_name string, check_type string, "
-              "passed boolean, message string, check_timestamp timestamp")
-    sinks.append(results, f"{out}/check_history")
+              "passed boolean, message string, failure_count int, total_records bigint, "
+              "check_timestamp timestamp")
+    sinks.append_new(results, f"{out}/check_history", ["run_id", "position"])
     summary = summarize(results, ["run_id"], extra={"suite": F.max("suite")})
-    sinks.append(summary, f"{out}/check_summaries")
-    sinks.append(alerts.pass_rate_alerts(summary), f"{out}/alert_decisions")
+    sinks.append_new(summary, f"{out}/check_summaries", ["run_id"])
+    sinks.append_new(alerts.pass_rate_alerts(summary), f"{out}/alert_decisions", ["run_id", "channel"])
     return results.select("position", F.col("check_name").alias("name"), "passed", "message")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ingest import dedupe_latest
+from eventlens.session import make_dir
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -29,6 +30,13 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.save(path)
 
 
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` the table doesn't hold yet, so that a rerun adds nothing."""
+    make_dir(df.sparkSession, path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*keys)
+    append(df.join(stored, list(keys), "left_anti").select(df.columns), path)
+
+
 def append_stamped(df: DataFrame, path: str, created_at: datetime, fmt: str = "parquet") -> None:
     """Append result rows stamped with ``created_at``."""
     append(df.withColumn("created_at", F.lit(created_at).cast("timestamp")), path, fmt=fmt)

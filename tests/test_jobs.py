@@ -3,6 +3,8 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from eventlens.operators import anomalies, rollups
+from eventlens.operators.quality import history
+from eventlens.operators.quality.suites import SUITES
 from eventlens.plans import jobs, kpis, quality
 from eventlens.plans.defaults import AS_OF
 from eventlens.session import run_dir
@@ -34,6 +36,21 @@ def test_quality_suite_job(spark, sf001):
     assert [(r[0], r[1], r[2]) for r in got] == [(r[0], r[1], r[3]) for r in suite]
 
 
+def test_suite_histories_build_up_and_read_back(spark, sf001):
+    out = run_dir(spark, "suite-history")
+    for suite in [*jobs.SUITE_TABLES, "transactions"]:  # the last one again
+        df = spark.read.parquet(table_path(sf001, jobs.SUITE_TABLES[suite]))
+        jobs.run_quality_suite(spark, df, suite, AS_OF, out)
+    stored = spark.read.parquet(f"{out}/check_history")
+    sizes = {name: len(SUITES[name]) for name in jobs.SUITE_TABLES}
+    assert {r.suite: r.total_checks for r in history.check_summary(stored).collect()} == sizes
+    assert stored.count() == sum(sizes.values())
+    assert spark.read.parquet(f"{out}/check_summaries").count() == 3
+    newest = history.latest_results(stored).collect()
+    assert len(newest) == sum(sizes.values())
+    assert all((r.failure_count == 0) == r.passed and r.total_records > 0 for r in newest)
+
+
 def test_retention_counts(spark, sf001):
     got = {r.source: (r.kept_rows, r.dropped_rows) for r in jobs.retention_job(spark, sf001).collect()}
     for table, (ts, keep) in jobs.RETENTION.items():
