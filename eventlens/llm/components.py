@@ -14,6 +14,10 @@ from eventlens.session import materialize
 #: Edges a task joins up at once.
 BLOCK_EDGES = 1_000_000
 
+#: Parts into which every node's larger neighbours are dealt.  Spark splits larger
+#: parts further when it finds them skewed, which it can't do right on an aggregate.
+PARTS = 4
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (integer columns ``a``, ``b``) with its component's smallest node.
@@ -31,7 +35,9 @@ def components(edges: DataFrame) -> DataFrame:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # every node's larger neighbours, and the node, point at its smallest neighbour or itself
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        above = both.where("b > a").withColumn("part", F.pmod(F.hash("b"), F.lit(PARTS)))
+        large = above.join(low, ["a", "part"]).select(F.col("b").alias("a"), F.col("low").alias("b"))
         # every node and its smaller neighbours point at the smallest of them
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a")
