@@ -52,10 +52,10 @@ def components(edges: DataFrame) -> DataFrame:
 def _joined_up(edges: DataFrame) -> DataFrame:
     """Edges that connect the same nodes, with ``a > b``.
 
-    The first round leaves a node one edge per block, so the second, by node, has no hot one.
+    Repeated edges go first, so that the tasks, which hold edges by larger node, get each once.
     """
-    edges = edges.where("a <> b").select(F.col("a").cast("long"), F.col("b").cast("long"))
-    return materialize(edges.mapInArrow(_stars, "a long, b long").repartition("a").mapInArrow(_stars, "a long, b long"))
+    edges = edges.where("a <> b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
+    return materialize(edges.distinct().repartition("a").mapInArrow(_stars, "a long, b long"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
