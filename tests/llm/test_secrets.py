@@ -43,3 +43,31 @@ def test_odd_rows(spark):
     got = sorted((r.text for r in redact_secrets(table).collect()), key=str)
     assert got == sorted([None, "", "password=[secret]", "password=[secret]", "token: [secret], 1234567890123456! token: [secret]"], key=str)
     assert scan_secrets(table.limit(0)).count() == 0
+
+
+def test_short_and_odd_passwords(spark):
+    """Made-up passwords: short, of letters only, with other signs, quoted, and in URLs."""
+    texts = {
+        "password=Hunter2024 and more": "password=[secret] and more",
+        "password: P@ss!2024word.": "password: [secret].",
+        "db1_prod_main_password=Hunter2024;user=me": "db1_prod_main_password=[secret];user=me",
+        '{"api_key": "QwertyUiopAsdfghJkl", "n": 1}': '{"api_key": "[secret]", "n": 1}',
+        "use postgres://app:S3cretPw@db/x or redis://:p@ss@host": "use postgres://app:[secret]@db/x or redis://:[secret]@host",
+        "login?token=abcdef&user=me": "login?token=[secret]&user=me",
+        "pwd = '" + "a" * 50_000 + "'": "pwd = '[secret]'",
+        "password=" + "a.b," * 20_000 + "c": "password=[secret]",
+        "password:  " + "a." * 300_000 + "c": "password:  [secret]",
+        "password = None, token: ${TOKEN}": "password = None, token: ${TOKEN}",
+        "see http://host:8080/a and a@b": "see http://host:8080/a and a@b",
+    }
+    rows, _ = made_up_documents()
+    table = spark.createDataFrame([(i, text) for i, text, _ in rows] + [(1000 + i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact_secrets(table).where("doc_id >= 1000").collect()}
+    assert [clean[1000 + i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_certain_form_outweighs_forest(spark):
+    """The forest learns here that everything is harmless but one odd finding; the keys are made up."""
+    table = spark.createDataFrame([(i, f"use AKIA{i:016d} now") for i in range(40)], "doc_id long, text string")
+    findings = find_candidates(table).selectExpr("*", "double(id = 0) as label")
+    assert scan_secrets(table, findings).where("secret").count() == 40
