@@ -6,6 +6,9 @@ smoothed with a Gaussian over neighbouring lines and parted by a threshold, as
 articles are long lines with few tags and menus the reverse.  The lines above the
 threshold show which element holds the article; all of its lines are kept, short
 ones too.
+
+Forms and elements named like a sidebar or an advert are left out, unless they hold
+most of the text: then they are wrappers of the whole page.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text isn't part of an article.
-ASIDE = frozenset("script style noscript template head nav footer aside form button select textarea iframe svg menu dialog".split())
+ASIDE = frozenset("script style noscript template head nav footer aside button select textarea iframe svg menu dialog".split())
 #: Words in a class, id or role that mark such elements.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|nav\w*|menu|"
     r"breadcrumbs?|sidebar|side|footer|comments?|replies|respond|disqus|related|share|sharing|social|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+#: Parts of a class that tell how a page is laid out, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with)[-_]\S*", re.I)
+#: Words that mark what readers wrote.
+READER_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
+#: A line of so many characters is running text.
+LONG = 80
 #: Elements that may hold an article.
 HOLDERS = frozenset("article main section div body td".split())
 #: Elements within a line of text.
@@ -37,22 +48,31 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 UNNESTED = frozenset("p li dt dd tr td th option".split())
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    path: tuple[int, ...]  # the elements around it that may hold an article or be left out
+    linked: bool  # all of its words are links
+
+
 class PageLines(HTMLParser):
-    """Lines of a page: ``(text, tags, path of the elements that may hold an article)``."""
+    """Lines of a page, without those of elements that are never part of an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, int]] = []  # name, aside, number if a holder
+        self.lines: list[Line] = []
+        self.open: list[tuple[str, bool, int]] = []  # name, hidden, number if in paths
         self.kinds: dict[int, str] = {}
+        self.doubtful: dict[int, bool] = {}  # elements to leave out unless they hold most of the text; whether readers wrote them
         self.text: list[str] = []
-        self.tags = self.hidden = 0
+        self.tags = self.hidden = self.links = 0
+        self.linked = True
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(n for _, _, n in self.open if n)))
+            self.lines.append(Line(text, self.tags, tuple(n for _, _, n in self.open if n), self.linked))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], True
 
     def handle_starttag(self, tag, attrs):
         if tag in UNNESTED:
@@ -62,27 +82,34 @@ class PageLines(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in INLINE:
+            if tag not in EMPTY:
+                self.end("label", HOLDERS)
             self.flush()
         self.tags += 1
         if tag in EMPTY:
             return
-        inside = any(name == "article" for name, _, _ in self.open)
+        around = {name for name, _, _ in self.open} if tag in ("header", "label") else ()
+        aside = tag in ASIDE or tag == "header" and "article" not in around or tag == "label" and "form" in around
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        aside = tag in ASIDE or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names))
+        named = tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names) and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))
         number = 0
-        if tag in HOLDERS:
+        if tag in HOLDERS or tag == "form" or named:
             number = len(self.kinds) + 1
             self.kinds[number] = tag
+            if tag == "form" or named:
+                self.doubtful[number] = bool(READER_NAMES.search(names))
         self.open.append((tag, aside, number))
         self.hidden += aside
+        self.links += tag == "a"
 
     def end(self, tag: str, within=frozenset()) -> None:
         """Close the innermost open ``tag`` and what is open in it, but look no further than ``within``."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                if tag not in INLINE:
+                if tag not in INLINE or any(n for _, _, n in self.open[i:]):
                     self.flush()
                 self.hidden -= sum(aside for _, aside, _ in self.open[i:])
+                self.links -= sum(name == "a" for name, _, _ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
@@ -95,6 +122,39 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if not self.hidden:
             self.text.append(data)
+            if self.linked and not self.links and any(map(str.isalnum, data)):
+                self.linked = False
+
+    def shown(self) -> list[Line]:
+        """The lines outside of doubtful elements, or in such that hold more text than is outside of all."""
+        size, first = dict.fromkeys(self.doubtful, 0), {}
+        for i, line in enumerate(self.lines):
+            for n in line.path:
+                if n in size:
+                    size[n] += len(line.text)
+                    first.setdefault(n, i)
+        left_out = set(size)
+        is_open = lambda: [left_out.isdisjoint(line.path) for line in self.lines]
+        shown = is_open()
+        for n in sorted(first, key=lambda n: (-size[n], n)):
+            if size[n] <= sum(len(line.text) for line, x in zip(self.lines, shown) if x):
+                break
+            # what readers wrote follows an article, however short that is
+            if self.doubtful[n] and any(x and len(line.text) >= LONG for line, x in zip(self.lines[: first[n]], shown)):
+                continue
+            # an advert or sidebar beside an article, however long, isn't a wrapper
+            around = self.lines[first[n]].path
+            if self.kinds[n] != "form" and any(x and self.kinds[m] in ("article", "main") and m not in around for line, x in zip(self.lines, shown) for m in line.path):
+                continue
+            left_out.remove(n)
+            shown = is_open()
+        lines, tags = [], 0
+        for line, x in zip(self.lines, shown):
+            tags += line.tags
+            if x:
+                lines.append(line._replace(tags=tags))
+                tags = 0
+        return lines
 
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -112,20 +172,21 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    if not page.lines:
+    lines = page.shown()
+    if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in page.lines], float)
-    chosen = content_lines(size / np.maximum([tags for _, tags, _ in page.lines], 1))
+    size = np.array([len(line.text) for line in lines], float)
+    chosen = content_lines(size / np.maximum([line.tags for line in lines], 1))
     share: dict[int, float] = {}
-    for (_, _, path), n, content in zip(page.lines, size, chosen):
-        for holder in path if content else ():
+    for line, n, content in zip(lines, size, chosen):
+        for holder in line.path if content else ():
             share[holder] = share.get(holder, 0.0) + n
     total = float(size[chosen].sum())
     # an article element with most of the content, or else the innermost element with nearly all of it
     articles = [h for h, n in share.items() if page.kinds[h] in ("article", "main") and n >= 0.5 * total]
     holders = articles or [h for h, n in share.items() if n >= 0.9 * total]
     inside = max(holders, default=0)
-    return "\n".join(text for text, _, path in page.lines if not inside or inside in path)
+    return "\n".join(line.text for line in lines if not inside or inside in line.path)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +199,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...]
     """The main text of every page: ``keep`` columns, ``text`` and ``n_chars``, a row per input row.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
-    comments are left out, character references decoded, white space within a block
+    comments are left out (a form or sidebar that holds most of the text is none), character references decoded, white space within a block
     made one space, and blocks joined by line feeds in page order.  A null or empty
     page gives an empty text.  Markup may be broken or cut off.  No shuffle.
     """
