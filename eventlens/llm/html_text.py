@@ -3,9 +3,9 @@
 The standard library's parser streams a page's tags and text, which become lines,
 one per block of the page.  A line's ratio is its text length per tag.  Ratios are
 smoothed with a Gaussian over neighbouring lines and parted by a threshold, as
-articles are long lines with few tags and menus the reverse.  The lines above the
-threshold show which element holds the article; all of its lines are kept, short
-ones too.
+articles are long lines with few tags and menus the reverse.  The element that
+holds all lines above the threshold holds the article; all of its lines are kept,
+short ones too, and so are blocks beside it that aren't just links.
 
 Forms and elements named like a sidebar or an advert are left out, unless they hold
 most of the text: then they are wrappers of the whole page.
@@ -177,16 +177,12 @@ def main_text(html: str) -> str:
         return ""
     size = np.array([len(line.text) for line in lines], float)
     chosen = content_lines(size / np.maximum([line.tags for line in lines], 1))
-    share: dict[int, float] = {}
-    for line, n, content in zip(lines, size, chosen):
-        for holder in line.path if content else ():
-            share[holder] = share.get(holder, 0.0) + n
-    total = float(size[chosen].sum())
-    # an article element with most of the content, or else the innermost element with nearly all of it
-    articles = [h for h, n in share.items() if page.kinds[h] in ("article", "main") and n >= 0.5 * total]
-    holders = articles or [h for h, n in share.items() if n >= 0.9 * total]
-    inside = max(holders, default=0)
-    return "\n".join(line.text for line in lines if not inside or inside in line.path)
+    # the elements around all content, outermost first
+    around = commonprefix([line.path for line, content in zip(lines, chosen) if content])
+    articles = [i for i, n in enumerate(around) if page.kinds[n] in ("article", "main")]
+    depth = articles[0] if articles else len(around) - 1
+    inside, beside = set(around[depth : depth + 1]), set(around[max(depth - 1, 0) : depth])
+    return "\n".join(line.text for line in lines if not inside or not inside.isdisjoint(line.path) or not line.linked and not beside.isdisjoint(line.path))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

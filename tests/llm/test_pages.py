@@ -28,9 +28,12 @@ LONG = "A sentence that is long enough to be the main matter of the page, and th
     (f"<article><p>{LONG}<p>cut off &am", f"{LONG}\ncut off &am"),
     (f"{MENU}<script>only this", ""),
     (f"<body><form id=aspnetForm>{MENU}<label>Search<input></label><button>Go</button><div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div></form>", f"Title\n{LONG}\n{LONG}"),
-    *((f"<body><div class='{name}'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>Links</div></div>", f"{LONG}\n{LONG}") for name in ("site has-sidebar", "content no-sidebar", "comments-open")),
+    *((f"<body><div class='{name}'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>Links</div></div><p>Bye.</p>", f"{LONG}\n{LONG}\nBye.") for name in ("site has-sidebar", "content no-sidebar", "comments-open")),
     (f"<body><p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
     (f"<body><div class=ad>{LONG}</div><article><h1>Brief</h1></article>", "Brief"),
+    (f"<body><div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div>The end.</div></div>", f"Title\n{LONG}\n{LONG}\n{LONG}\nThe end."),
+    (f"<main><article><p>{LONG}</p><p>{LONG}</p></article><section><p>{LONG}</p></section></main>", f"{LONG}\n{LONG}\n{LONG}"),
+    (f"<body><article><p>{LONG} One.</p></article><article><p>{LONG} Two.</p></article>", f"{LONG} One.\n{LONG} Two."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
