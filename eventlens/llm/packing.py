@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from eventlens.llm.token_counts import PIECES, byte_symbols
 
 #: Pieces that are packed together; more hardly fill sequences better.
 GROUP_PIECES = 10_000
+#: White space this long is encoded by itself: the encoder's pattern keeps a step per character of it, and has room for a million.
+LONG_SPACE = 100_000
+SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}+")
 #: What free tokens, documents and attention cost weigh: tokens decide, the others break ties.
 WEIGHTS = (1.0, 1e-7, 1e-7)
 
@@ -40,8 +44,19 @@ class Encoder:
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.encoding = Encoding("own", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special)
+        self.space = Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
 
     def encode(self, text: str) -> bytes:
+        parts, at = [], 0
+        for run in SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+            # the last character belongs to what follows, unless that is a special token or nothing
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            parts += self.plain(text[at : run.start()]), self.space.encode_to_numpy(text[run.start() : end]).tobytes()
+            at = end
+        return b"".join([*parts, self.plain(text[at:])])
+
+    def plain(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, allowed_special="all").tobytes()
 
 

@@ -40,6 +40,11 @@ def test_ids_equal_library(tokenizer):
         assert list(array("I", encode(text))) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 1_200_000 + "<|endoftext|> a", "a b" + " \t" * 600_000, " " * 150_000 + "\nb" + " " * 150_000 + " é"])
+def test_long_white_space(tokenizer, text):
+    assert list(array("I", packing.encoder(VOCABULARY).encode(text))) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_character_splits_alike(tokenizer):
     count = counter(VOCABULARY).count
     texts = [f"a{chr(c)}b {chr(c)}{chr(c)} 1{chr(c)}" for c in range(0x3100) if not 0xD800 <= c < 0xE000]
