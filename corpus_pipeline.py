@@ -25,10 +25,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group alike in 0.8 of their five-word shingles."""
-    groups = near_duplicates(docs, size=5, percent=80)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group alike in 0.8 of their five-word shingles.
+
+    Rows are told apart by id and text, as different texts may share an id or have none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    keyed = docs.withColumn("key", key)
+    groups = near_duplicates(keyed.select("key", "text"), id_col="key", size=5, percent=80)
+    seen = groups.groupBy("key").agg(F.min(F.col("key") == F.col("component_id")).alias("first"), F.count("*").alias("copies"))
+    seen = stored(seen.where("not first or copies > 1"), "repeated-rows")
+    single = keyed.join(seen, "key", "left_anti")
+    repeated = keyed.join(seen.where("first").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select(docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import distinct_documents
 from eventlens.llm import near_duplicates as nd
 from eventlens.llm.components import components
 
@@ -98,3 +99,12 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (200, 199)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
+
+
+def test_one_row_stays_of_each_group(spark):
+    """Repeated rows, copies without an id, and different texts that share an id."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, c), (4, d), (None, d), (5, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, distinct_documents(spark, table, "").collect()), key=str)
+    assert got == sorted([(1, a), (None, b), (3, c), (4, d), (5, None)], key=str)
