@@ -100,3 +100,15 @@ def test_best_fit_keeps_every_limit():
 def test_pack_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.tokenize(table, VOCABULARY)).count() == 0
+
+
+def test_pack_keeps_binding_limits(spark):
+    rng = random.Random(8)
+    rows = [(i, 0, 0, rng.randint(1, 70), i) for i in range(600)]
+    table = spark.createDataFrame(rows, "id long, piece int, start long, length long, ids_crc32 long")
+    groups = {}
+    for r in packing.pack(table, 100, documents=3, cost=5000.0).collect():
+        groups.setdefault(r.sequence_id, []).append(r.length)
+    assert sum(map(len, groups.values())) == 600
+    assert all(sum(g) <= 100 and len(g) <= 3 and sum(n * n for n in g) <= 5000 for g in groups.values())
+    assert any(len(g) == 3 and sum(g) < 99 for g in groups.values())
