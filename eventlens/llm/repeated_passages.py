@@ -1,11 +1,10 @@
-"""Passages that repeat across documents, found by relative Lempel-Ziv parsing.
+"""Passages that repeat across documents, found by hashes of blocks and windows.
 
 All documents are cut into content-defined reference blocks, indexed by the hash
-of their content.  A document is then factored against the blocks of documents
-with smaller ids: a factor runs on as long as its blocks are in the index.  Where
-a factor ends, inside a block that is not there as a whole, the windows around the
-boundary are looked up one by one.  Factors of at least a window's length are
-repeated passages.
+of their content.  Each block of a document is looked up among those of documents
+with smaller ids.  Of a block that is not there as a whole, the windows are looked
+up one by one.  What is found is merged where it overlaps: these are the repeated
+passages.
 
 A block is a run of windows with the same anchor, the smallest hash of a few
 consecutive words in the window.  The same window has the same anchor wherever it
