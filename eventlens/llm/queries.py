@@ -1,7 +1,7 @@
 """The corpus operators applied to stored tables.
 
 Every function takes ``(spark, folder)``, where the folder holds ``documents.parquet``,
-``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``, and returns a row per
+``pages.parquet``, ``embeddings.parquet``, ``benchmark.parquet`` and ``labels.parquet``, and returns a row per
 document, page, piece or finding of the whole table.  The tokenizer's vocabulary is
 looked up in the folder that ``TOKENIZER_DIR`` names.
 """
@@ -24,6 +24,7 @@ from eventlens.llm.storage import stored
 from eventlens.llm.token_counts import count_tokens
 from eventlens.llm.url_rules import Rule, judge_urls
 from eventlens.llm.warc import index_archives, read_records, write_archives
+from eventlens.llm.whitening import whiten
 from eventlens.session import run_dir
 from eventlens.sources.tables import read_table
 
@@ -103,3 +104,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL may be crawled, and by which rule."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the four leading components of all, scaled to deviation 1."""
+    return whiten(read_table(spark, folder, "embeddings"))
