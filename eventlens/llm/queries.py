@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.decontamination import find_leaks
 from eventlens.llm.html_text import extract_text
+from eventlens.llm.manifest import verify_rows
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.packing import pack, tokenize
 from eventlens.llm.quality import judge_quality
@@ -109,3 +110,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding on the four leading components of all, scaled to deviation 1."""
     return whiten(read_table(spark, folder, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether it still fits after some texts lost their capitals."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    found = F.when(changed, F.translate("text", capitals, small)).otherwise(F.col("text"))
+    documents = read_table(spark, folder, "documents")
+    return verify_rows(documents, ["doc_id", "source", "lang", "n_chars", "text"], {"text": found})
