@@ -19,6 +19,7 @@ from eventlens.llm.manifest import verify_rows
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.packing import pack, tokenize
 from eventlens.llm.quality import judge_quality
+from eventlens.llm.quality_rules import score_quality
 from eventlens.llm.repeated_passages import remove_repeats
 from eventlens.llm.secrets import scan_secrets
 from eventlens.llm.storage import stored
@@ -119,3 +120,11 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = F.when(changed, F.translate("text", capitals, small)).otherwise(F.col("text"))
     documents = read_table(spark, folder, "documents")
     return verify_rows(documents, ["doc_id", "source", "lang", "n_chars", "text"], {"text": found})
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, by rules learned from two thirds of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = score_quality(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
