@@ -230,7 +230,7 @@ def _json_value(df: DataFrame) -> Column:
 KEY_PRECEDENCE = ("user_id", "sensor_id", "transaction_id")
 
 
-def to_keyed_records(df: DataFrame, topic: str) -> DataFrame:
+def to_keyed_records(df: DataFrame, topic: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rows as keyed JSON records for a topic.
 
     The key is the first column present of ``user_id``, ``sensor_id``,
@@ -239,7 +239,7 @@ def to_keyed_records(df: DataFrame, topic: str) -> DataFrame:
     present = [c for c in KEY_PRECEDENCE if c in df.columns]
     key = F.col(present[0]) if present else F.expr("uuid()")
     return df.select(F.lit(topic).alias("topic"), key.cast("string").alias("key"),
-                     _json_value(df).alias("value"))
+                     _json_value(df).alias("value"), *keep)
 
 
 def dedupe_first(df: DataFrame, key: str, order: str) -> DataFrame:

@@ -10,17 +10,21 @@ processing-time trigger.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import rollups
 from eventlens.plans import activity
+from eventlens.operators.publish import to_topic_records
 from eventlens.operators.quality.suites import ACTIVITY_SUITE
+from eventlens.operators.reconcile import POSITION_SCHEMA, reconcile
+from eventlens.schemas import ACTIVITY_TOPIC, ENVELOPE, SENSOR_TOPIC, TRANSACTION_TOPIC
 from eventlens.schemas import SHOP_TRANSACTIONS as TXN_SCHEMA
 from eventlens.session import run_dir
-from eventlens.sources.sinks import read_versioned
-from eventlens.sources.tables import ACTIVITY_LOG, SHOP_TRANSACTIONS, TOPIC_RECORDS, table_path
+from eventlens.sources.sinks import append, read_versioned
+from eventlens.sources.tables import ACTIVITY_LOG, SENSOR_READINGS, SHOP_TRANSACTIONS, TOPIC_RECORDS, read_table, table_path
 from eventlens.streaming import jobs
 from eventlens.streaming.sources import TopicSource, table_stream, topic_stream
 
@@ -70,8 +74,7 @@ def activity_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                       f"{out}/quarantine", f"{out}/checkpoints"))
     jobs.await_all(jobs.start_rollups(jobs.landed_activity_stream(spark, lake), f"{out}/rollups",
                                       f"{out}/checkpoints"))
-    landed = spark.read.parquet(lake).select(*jobs.ACTIVITY_COLUMNS, *jobs.ACTIVITY_PARTS)
-    return jobs.first_deliveries(landed, "event_id")
+    return jobs.first_deliveries(spark.read.parquet(lake), "event_id").select(*jobs.ACTIVITY_COLUMNS, *jobs.ACTIVITY_PARTS)
 
 
 def sensor_landing_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,9 +90,30 @@ def transaction_landing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.await_all(jobs.land_transactions(_topics(spark, base_dir, "transactions"),
                                           f"{out}/transactions", f"{out}/quarantine",
                                           f"{out}/checkpoints"))
-    landed = spark.read.parquet(f"{out}/transactions").select(
+    return jobs.first_deliveries(spark.read.parquet(f"{out}/transactions"), "transaction_id").select(
         *jobs.TRANSACTION_COLUMNS, "event_year", "event_month", "event_day")
-    return jobs.first_deliveries(landed, "transaction_id")
+
+
+def landing_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land all three topics, then account for every broker record by the stored tables."""
+    out = run_dir(spark, "landing_reconciliation_job")
+    records = read_table(spark, base_dir, TOPIC_RECORDS)
+    accounts = []
+    for topic, land in jobs.LANDINGS.items():
+        at = f"{out}/{topic}"
+        jobs.await_all(land(_topics(spark, base_dir, topic), f"{at}/landed", f"{at}/quarantine", f"{at}/checkpoints"))
+        stored = [spark.read.schema(POSITION_SCHEMA).parquet(f"{at}/{name}") for name in ("landed", "quarantine")]
+        accounts.append(reconcile(records, topic, *stored))
+    return reduce(DataFrame.union, accounts)
+
+
+def topic_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the landed tables as keyed records of their topics, to be replayed by the landing jobs."""
+    path = f"{run_dir(spark, 'topic_publish_job')}/topic_records"
+    tables = {ACTIVITY_TOPIC: ACTIVITY_LOG, SENSOR_TOPIC: SENSOR_READINGS, TRANSACTION_TOPIC: SHOP_TRANSACTIONS}
+    append(to_topic_records({topic: read_table(spark, base_dir, name) for topic, name in tables.items()}), path)
+    stored = spark.read.schema(ENVELOPE).parquet(path)
+    return stored.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic", "partition", "offset")
 
 
 def raw_text_landing(spark: SparkSession, base_dir: str) -> DataFrame:

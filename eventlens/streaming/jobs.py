@@ -48,6 +48,8 @@ class Trigger:
 
 DRAIN = Trigger(available_now=True)
 
+#: What names a record in its topic; landed and quarantined rows keep it.
+POSITION = ["topic", "partition", "offset"]
 ACTIVITY_COLUMNS = ["event_id", "user_id", "session_id", "timestamp", "event_type", "page_url",
                     "referrer_url", "device_info", "geo_data", "product_id", "product_category",
                     "product_price", "quantity", "custom_attributes", "processing_time"]
@@ -96,12 +98,12 @@ def land_activity(envelope: DataFrame, lake: str, quarantine: str, checkpoints:
 def landed_activity(envelope: DataFrame) -> DataFrame:
     """Every delivery of a valid activity event, with event-time parts."""
     tagged = ingest.tag_records(envelope, ACTIVITY_TOPIC)
-    return with_time_parts(tagged.filter("valid").select(*ACTIVITY_COLUMNS))
+    return with_time_parts(tagged.filter("valid").select(*POSITION, *ACTIVITY_COLUMNS))
 
 
 def first_deliveries(landed: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` of a landed table: the delivery that the broker stored first."""
-    first = F.min_by(F.struct(*landed.columns), "processing_time").alias("row")
+    first = F.min_by(F.struct(*landed.columns), F.struct("processing_time", "partition", "offset")).alias("row")
     return landed.groupBy(F.col(key).alias("_key")).agg(first).select("row.*")
 
 
@@ -141,7 +143,7 @@ def land_sensors(envelope: DataFrame, lake: str, quarantine: str, checkpoints: s
                  trigger: Trigger = DRAIN) -> list[StreamingQuery]:
     """Valid sensor readings by date and location (every delivery kept); others quarantined."""
     tagged = ingest.tag_records(envelope, SENSOR_TOPIC)
-    landed = with_time_parts(tagged.filter("valid").select(*SENSOR_COLUMNS), hour=False)
+    landed = with_time_parts(tagged.filter("valid").select(*POSITION, *SENSOR_COLUMNS), hour=False)
     # folder names lose a value's type and emptiness, so the column itself stays in the files
     landed = landed.withColumn("at_location", F.col("location"))
     return [
@@ -156,7 +158,7 @@ def land_transactions(envelope: DataFrame, lake: str, quarantine: str, checkpoin
                       trigger: Trigger = DRAIN) -> list[StreamingQuery]:
     """Every delivery of a valid transaction by date; others quarantined."""
     tagged = ingest.tag_records(envelope, TRANSACTION_TOPIC)
-    landed = with_time_parts(tagged.filter("valid").select(*TRANSACTION_COLUMNS), hour=False)
+    landed = with_time_parts(tagged.filter("valid").select(*POSITION, *TRANSACTION_COLUMNS), hour=False)
     return [
         _file_sink(landed, lake, f"{checkpoints}/transactions", trigger, "land_transactions",
                    ["event_year", "event_month", "event_day"]),
@@ -165,6 +167,9 @@ def land_transactions(envelope: DataFrame, lake: str, quarantine: str, checkpoin
     ]
 
 
+LANDINGS = {ACTIVITY_TOPIC: land_activity, SENSOR_TOPIC: land_sensors, TRANSACTION_TOPIC: land_transactions}
+
+
 def land_raw_text(envelope: DataFrame, path: str, checkpoints: str,
                   trigger: Trigger = DRAIN) -> StreamingQuery:
     """Every record's value as text (invalid UTF-8 replaced), with its envelope."""
