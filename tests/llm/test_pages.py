@@ -8,7 +8,7 @@ import re
 import pytest
 
 from eventlens.llm.html_text import extract_text, main_text
-from eventlens.llm.url_rules import Rule, judge_urls
+from eventlens.llm.url_rules import Automaton, Rule, as_pattern, judge_urls, read_globs
 from eventlens.llm.warc import index_archives, ranges, read_records, write_archives
 from eventlens.llm.storage import stored
 
@@ -88,3 +88,40 @@ def test_url_rules_equal_definition(spark):
         assert (r.host, r.path, r.rule) == (host, path, best and best.host + best.path), urls[r.page_id]
         assert r.verdict == (best.verdict if best else "block" if "casino" in host else "allow")
     assert judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_default_hosts(spark):
+    """Well-known sites whose names only look like unwanted ones stay; those with such a word of its own go."""
+    hosts = {"spamassassin.org": 0, "essex.ac.uk": 0, "sussexwildlifetrust.org.uk": 0, "alphabet.com": 0, "downloads.apache.org": 0, "betterexplained.com": 0,
+             "crackerbarrel.com": 0, "ad.doubleclick.net": 1, "online-casino.example": 1, "casino777.example": 1, "poker.example": 1, "www.viagra.example": 1}
+    table = spark.createDataFrame([(h, f"https://{h}{p}") for h in hosts for p in ("", "/", "/casino/x")], "page_id string, url string")
+    assert all(r.verdict == ("block" if hosts[r.page_id] else "allow") for r in judge_urls(table, []).collect())
+
+
+def test_globs_equal_regular_expressions(spark, tmp_path):
+    rng = random.Random(2)
+    part = lambda: "".join(rng.choice("ab-.*^") for _ in range(rng.randint(1, 5)))
+    globs = sorted({part() + rng.choice(["", "", "/" + part(), "/"]) for _ in range(60)} - {"*"})
+
+    def plain(glob):
+        host, slash, path = glob.partition("/")
+        change = lambda text, any_: "".join({"*": any_, "^": "(?:[._/0-9-]|$)"}.get(c, re.escape(c)) for c in text)
+        start = "" if host[:1] in "*^" else r"\."
+        kept = host if slash else host.rstrip("*^")
+        inner = change(kept.replace("^", "\0"), "[^/]*").replace(re.escape("\0"), "[._0-9-]")
+        return start + inner + change(host[len(kept):], "[^/]*") + ("/" + change(path, ".*") + "$" if slash else "" if host[-1] in "*^" else "(?:[._/0-9-]|$)")
+
+    urls = ["".join(rng.choice("ab-.") for _ in range(rng.randint(1, 8))) + rng.choice(["", "/", "/a", "/b-a/b"]) for _ in range(300)]
+    for glob in globs:
+        found = Automaton([as_pattern(glob)]).first([f".{u}\3".encode() for u in urls])
+        assert [f == 0 for f in found] == [bool(re.match(plain(glob), "." + u)) for u in urls], glob
+    (tmp_path / "globs.txt").write_text("# made up\n\n example.com/ads/*\n*.bad.example\n")
+    table = spark.createDataFrame(list(enumerate(["http://example.com/ads/1", "http://example.com/", "http://x.bad.example/", None])), "page_id int, url string")
+    got = judge_urls(table, [], unwanted=read_globs(spark, str(tmp_path / "globs.txt"))).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "block", "allow"]
+
+
+def test_many_rules_take_little_memory():
+    automaton = Automaton([f"\0.site{i}.example/" for i in range(100_000)])
+    assert automaton.step.nbytes + automaton.stay.nbytes < 20_000_000
+    assert list(automaton.first([b".a.site99999.example/", b".site7.example/x", b".site7.exampl"])) == [99_999, 7, -1]
