@@ -25,7 +25,7 @@ from eventlens.schemas import SHOP_TRANSACTIONS as TXN_SCHEMA
 from eventlens.session import run_dir
 from eventlens.sources.sinks import append, read_versioned
 from eventlens.sources.tables import ACTIVITY_LOG, SENSOR_READINGS, SHOP_TRANSACTIONS, TOPIC_RECORDS, read_table, table_path
-from eventlens.streaming import jobs
+from eventlens.streaming import carts, jobs
 from eventlens.streaming.sources import TopicSource, table_stream, topic_stream
 
 
@@ -132,6 +132,28 @@ def hourly_sales_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "hour", "total_sales", "transaction_count")
 
 
+def abandoned_carts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carts of the activity stream that were neither bought nor emptied within a day."""
+    out = run_dir(spark, "abandoned_carts_job")
+    carts.keep_carts(_activity_stream(spark, base_dir), f"{out}/carts", f"{out}/checkpoints").awaitTermination()
+    return carts.abandoned_carts(spark, f"{out}/carts")
+
+
+ABANDONED_CARTS_JOB_SQL = """
+WITH rows AS (
+  SELECT user_id, product_id, "timestamp" AS ts, event_type, quantity * product_price AS value FROM activity_log)
+SELECT user_id, product_id, ts AS added_at, max(value) AS cart_value
+FROM rows c
+WHERE event_type = 'add_to_cart' AND user_id IS NOT NULL AND product_id IS NOT NULL
+  AND (SELECT max(ts) FROM rows) >= ts + INTERVAL 24 HOUR
+  AND NOT EXISTS (
+    SELECT 1 FROM rows e
+    WHERE e.user_id = c.user_id AND e.product_id = c.product_id AND e.event_type IN ('purchase', 'remove_from_cart')
+      AND e.ts > c.ts AND e.ts <= c.ts + INTERVAL 24 HOUR)
+GROUP BY ALL
+"""
+
+
 def stream_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_quality_job")
     jobs.stream_checks(_activity_stream(spark, base_dir), ACTIVITY_SUITE, f"{out}/results",

@@ -48,6 +48,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``write_batch`` stored, of each key only that of the newest batch."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id").cast("long")).alias("row"))
+    return newest.select("row.*")
+
+
 def _committed(spark: SparkSession, path: str) -> int | None:
     try:
         row = spark.read.parquet(f"{path}/_commits").agg(F.max("version")).first()
