@@ -9,6 +9,7 @@ aggregates per target hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
@@ -51,9 +52,9 @@ def kpi_history(hourly: DataFrame, as_of: datetime, span: timedelta = timedelta(
             .orderBy("hour_timestamp"))
 
 
-def kpi_long(hourly: DataFrame) -> DataFrame:
+def kpi_long(hourly: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """KPI rows unpivoted to ``(metric_name, hour_timestamp, value)``."""
-    return hourly.select("hour_timestamp", F.inline(F.array(*[
+    return hourly.select(*keep, "hour_timestamp", F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric_name"), F.col(c).cast("double").alias("value"))
         for m, c in KPI_METRICS.items()])))
 

@@ -13,13 +13,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import alerts, anomalies, rollups
+from eventlens.operators import alerts, anomalies, replay, rollups
 from eventlens.operators.quality import audits
 from eventlens.operators.quality.checks import evaluate, summarize
 from eventlens.operators.quality.suites import SUITES, build_suite
 from eventlens.plans.activity import HOURLY_METRICS_SQL
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
-from eventlens.session import run_dir
+from eventlens.session import materialize, run_dir
 from eventlens.sources import sinks
 from eventlens.sources.tables import (
     ACTIVITY_LOG,
@@ -65,6 +65,44 @@ def kpi_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_kpi_backfill(spark, events, run_dir(spark, "kpi_backfill_job"))
 
 
+def run_schedule_replay(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
+    """Replay every hourly run over the landed history and build its histories under ``out``.
+
+    Stores each run's audits, KPI row, KPI anomalies and metadata; a second replay adds nothing."""
+    last = replay.last_run(events)
+    hours = materialize(replay.audited_hours(events, last))
+    kpis = materialize(replay.replayed_kpis(events, last))
+    audited = materialize(replay.replayed_audits(hours))
+    sinks.append_new(audited, f"{out}/data_quality_checks", ["check_timestamp", "check_name"])
+    previous = kpis.where("hour_timestamp = as_of - interval 1 hour").drop("as_of")
+    sinks.append_new(previous, f"{out}/hourly_metrics", ["hour_timestamp"])
+    sinks.append_new(replay.replayed_anomalies(kpis), f"{out}/anomaly_detection_results", ["timestamp", "metric_name"])
+    sinks.append_new(replay.replayed_metadata(hours), f"{out}/dashboard_metadata", ["created_at"])
+    return audited.drop("details")
+
+
+def schedule_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audits of every hourly run over the landed activity, as each run would have seen it."""
+    return run_schedule_replay(spark, read_table(spark, base_dir, ACTIVITY_LOG), run_dir(spark, "schedule_replay_job"))
+
+
+SCHEDULE_REPLAY_JOB_SQL = """
+WITH runs AS (
+  SELECT unnest(generate_series(
+    (SELECT date_trunc('hour', min(created_at)) FROM activity_log),
+    (SELECT date_trunc('hour', max(created_at) + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) FROM activity_log), INTERVAL 1 HOUR)) AS as_of),
+seen AS (
+  SELECT as_of, count(*) AS n, count(*) - count(user_id) + count(*) - count(event_type) AS missing,
+         count(*) FILTER (product_price < 0) + count(*) FILTER (quantity < 0) + count(*) FILTER (abs(latitude) > 90) + count(*) FILTER (abs(longitude) > 180) AS beyond,
+         count(*) - count(DISTINCT event_id) AS repeats
+  FROM runs JOIN activity_log ON created_at <= as_of AND "timestamp" >= as_of - INTERVAL 1 HOUR GROUP BY 1)
+SELECT as_of AS check_timestamp, check_name, check_type, CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status, failures AS failure_count, n AS total_records
+FROM (SELECT as_of, n, 'null_check' AS check_name, 'completeness' AS check_type, missing AS failures FROM seen
+      UNION ALL SELECT as_of, n, 'value_range_check', 'validity', beyond FROM seen
+      UNION ALL SELECT as_of, n, 'uniqueness_check', 'uniqueness', repeats FROM seen)
+"""
+
+
 def run_quality_suite(spark: SparkSession, df: DataFrame, suite: str, check_timestamp: datetime,
                       out: str, run_id: int | None = None) -> DataFrame:
     """Run a source's shipped suite; add results, the run summary and channel decisions to
