@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,14 +96,18 @@ class Rule:
     points: Callable[[DataFrame, datetime, datetime], DataFrame] | None = None
 
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 _OPS = {">": lambda c, t: c > t, ">=": lambda c, t: c >= t, "<": lambda c, t: c < t,
         "<=": lambda c, t: c <= t, "==": lambda c, t: c == t, "!=": lambda c, t: c != t}
 
 QUEUE_SIZE_HIGH = Rule("QueueSizeHigh", "stream_queue_size", ">", 1000, "5 minutes", "critical")
 
 
-def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column | datetime) -> DataFrame:
-    """Alert episodes from points ``(labels_json, ts, value)`` on a regular tick grid.
+def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column | datetime,
+                    first_tick: datetime = EPOCH) -> DataFrame:
+    """Alert episodes from points ``(labels_json, ts, value)`` on the ticks ``first_tick`` plus
+    whole steps.
 
     An episode is a maximal run of consecutive true ticks.  Starts are true
     ticks whose previous tick is not true, ends are true ticks whose next tick
@@ -112,7 +116,8 @@ def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column | datetime)
     """
     step_us = interval_seconds(rule.step) * US
     hold_ticks = -(-interval_seconds(rule.hold) // interval_seconds(rule.step))
-    pts = points.withColumn("k", F.floor(F.unix_micros("ts") / step_us).cast("bigint"))
+    origin = F.unix_micros(F.lit(first_tick).cast("timestamp"))
+    pts = points.withColumn("k", F.floor((F.unix_micros("ts") - origin) / step_us).cast("bigint"))
     true = pts.filter(_OPS[rule.op](F.col("value"), F.lit(rule.threshold))).select(
         "labels_json", "k")
     def shifted(d: int) -> DataFrame:
@@ -126,7 +131,7 @@ def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column | datetime)
     episodes = paired.filter(F.col("kind") == 0).select(
         "labels_json", F.col("k").alias("k0"), F.col("nx.k").alias("k1"))
     last = last_tick if isinstance(last_tick, Column) else F.lit(last_tick).cast("timestamp")
-    last_k = F.floor(F.unix_micros(last) / step_us).cast("bigint")
+    last_k = F.floor((F.unix_micros(last) - origin) / step_us).cast("bigint")
     fired_k = F.when(F.col("k0") + hold_ticks <= F.col("k1"), F.col("k0") + hold_ticks)
     ep = episodes.select(
         "labels_json", "k0", fired_k.alias("kf"),
@@ -134,7 +139,7 @@ def evaluate_points(points: DataFrame, rule: Rule, last_tick: Column | datetime)
     value_at = pts.select("labels_json", F.col("k").alias("kv"), "value")
     ep = ep.withColumn("kv", F.coalesce("kf", "k0")).join(value_at, ["labels_json", "kv"], "left")
     def tick(c: str) -> Column:
-        return F.timestamp_micros(F.col(c) * step_us)
+        return F.timestamp_micros(origin + F.col(c) * step_us)
 
     return ep.select(F.lit(rule.name).alias("alertname"), "labels_json",
                      F.lit(rule.severity).alias("severity"), tick("k0").alias("active_at"),
@@ -145,7 +150,7 @@ def evaluate_rule(samples: DataFrame, rule: Rule = QUEUE_SIZE_HIGH) -> DataFrame
     """Episodes of a rule over the latest-sample points of its metric."""
     lo, hi = span_minutes(samples)
     points = select_series(samples, rule.metric, rule.matchers, rule.step, rule.lookback, lo, hi)
-    return evaluate_points(materialize(points), rule, hi)
+    return evaluate_points(materialize(points), rule, hi, lo)
 
 
 # ------------------------------------------------------------------- routing
@@ -192,10 +197,8 @@ def distinct_alerts(alerts: DataFrame) -> DataFrame:
                              "resolved_at", "value"]))
 
 
-def route_alerts(alerts: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES,
-                 default: str = DEFAULT_RECEIVER) -> DataFrame:
-    """Receivers per alert by the ordered routing tree; unmatched alerts go to ``default``."""
-    rows = distinct_alerts(alerts)
+def receivers(routes: Sequence[Route] = DEFAULT_ROUTES, default: str = DEFAULT_RECEIVER) -> Column:
+    """The receivers of an alert, from its ``labels`` by the ordered routing tree."""
     picks, stopped = [], F.lit(False)
     for r in routes:
         m = _match(F.col("labels"), r.matchers)
@@ -203,9 +206,15 @@ def route_alerts(alerts: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES,
         if not r.cont:
             stopped = stopped | m
     chosen = F.array_compact(F.array(*picks))
-    receivers = F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.lit(default)))
-    return rows.select("alertname", "labels_json", "active_at",
-                       F.explode(receivers).alias("receiver")).distinct()
+    return F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.lit(default)))
+
+
+def route_alerts(alerts: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES,
+                 default: str = DEFAULT_RECEIVER) -> DataFrame:
+    """Receivers per alert by the ordered routing tree; unmatched alerts go to ``default``."""
+    return distinct_alerts(alerts).select(
+        "alertname", "labels_json", "active_at",
+        F.explode(receivers(routes, default)).alias("receiver")).distinct()
 
 
 FAR_FUTURE = datetime(9999, 12, 31)

@@ -100,7 +100,7 @@ def evaluate_rules(samples: DataFrame, rules: Sequence[Rule] = SHIPPED_RULES) ->
                                        rule.lookback, lo, hi).select("labels_json", "ts", "value")
         else:
             pts = rule.points(samples, lo, hi)
-        parts.append(evaluate_points(materialize(pts), rule, hi))
+        parts.append(evaluate_points(materialize(pts), rule, hi, lo))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

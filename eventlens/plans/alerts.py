@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import alerts, rules
+from eventlens.operators.dispatch import dispatch_alerts
 from eventlens.operators.quality.history import check_summary
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
 from eventlens.sources.tables import ALERT_EPISODES, CHECK_HISTORY, METRIC_SAMPLES, read_table
@@ -34,6 +35,11 @@ def group_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.group_alerts(read_table(spark, base_dir, ALERT_EPISODES), AS_OF)
 
 
+def alert_dispatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The notices due for the alerts firing when the newest of them fired."""
+    return dispatch_alerts(read_table(spark, base_dir, ALERT_EPISODES))
+
+
 _SUMMARY_SQL = """
   SELECT run_id, count(*) AS total_checks, count(*) FILTER (WHERE passed) AS passed_checks,
          (count(*) FILTER (WHERE passed)) / count(*) AS pass_rate
