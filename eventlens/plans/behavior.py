@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import behavior
+from eventlens.operators.segments import Segments, fit_segments, user_features
+from eventlens.session import materialize, run_dir
 from eventlens.sources.tables import ACTIVITY_LOG, read_table
 
 
@@ -53,3 +55,12 @@ SELECT * FROM (
   FROM scored)
 WHERE rank <= 10
 """
+
+
+def user_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's segment; the centres are stored for assigning new users later."""
+    users = materialize(user_features(read_table(spark, base_dir, ACTIVITY_LOG)))
+    found = fit_segments(users) or Segments([[0.0] * 3], [0.0] * 3, [0.0] * 3)
+    path = f"{run_dir(spark, 'user_segments_job')}/segment_centres"
+    found.save(spark, path)
+    return Segments.load(spark, path).assign(users)
