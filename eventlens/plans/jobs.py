@@ -54,9 +54,9 @@ def hourly_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_kpi_backfill(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
     """Recompute KPIs for every hour (a new version of the KPI table) and replace the
     anomaly history with every hour scored against its trailing 23 hours."""
-    sinks.write_version(spark, rollups.hourly_metrics(events), f"{out}/hourly_metrics")
+    sinks.write_version(spark, rollups.hourly_metrics(events), f"{out}/hourly_metrics", ["hour_timestamp"])
     kpis = sinks.read_versioned(spark, f"{out}/hourly_metrics")
-    sinks.write_version(spark, anomalies.kpi_backfill(kpis), f"{out}/anomaly_detection_results")
+    sinks.write_version(spark, anomalies.kpi_backfill(kpis), f"{out}/anomaly_detection_results", ["metric_name", "timestamp"])
     return sinks.read_versioned(spark, f"{out}/anomaly_detection_results")
 
 

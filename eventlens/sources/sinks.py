@@ -1,24 +1,25 @@
 """Writing results: appends, idempotent batch writes and keyed upserts.
 
-Plain Parquet has no transactions, so an upsert never overwrites the folder it
-reads.  A keyed table is a folder of immutable versions plus a commit log:
-each upsert writes the merged result as a new version, then appends one row
-naming it to ``_commits``; readers take the newest committed version.  A
-failed write leaves an uncommitted version that nobody reads.  One writer per
-table is assumed.
+Plain Parquet has no transactions, so an upsert never overwrites files.  A keyed table is
+dealt into ``PARTS`` by a hash of its keys.  An upsert writes the parts that its keys fall
+into anew, each to a new folder, and then names these folders in ``_commits``; readers take
+the newest folder of each part.  A failed write leaves folders that nobody reads.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ingest import dedupe_latest
-from eventlens.session import make_dir
+from eventlens.session import make_dir, materialize
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -56,38 +57,69 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return newest.select("row.*")
 
 
-def _committed(spark: SparkSession, path: str) -> int | None:
+#: Parts of a keyed table.
+PARTS = 32
+
+
+def _folders(spark: SparkSession, path: str) -> list[Row]:
+    """The newest ``version``, ``folder`` and ``schema`` of each part; ``folder`` is null for an empty one."""
     try:
-        row = spark.read.parquet(f"{path}/_commits").agg(F.max("version")).first()
+        commits = spark.read.parquet(f"{path}/_commits")
     except AnalysisException:
+        return []
+    return commits.groupBy("part").agg(F.max_by(F.struct("version", "folder", "schema"), "version").alias("c")).select("part", "c.*").collect()
+
+
+def _read(spark: SparkSession, parts: list[Row]) -> DataFrame | None:
+    if not parts:
         return None
-    return row[0]
+    schema = max(parts, key=lambda r: r.version).schema
+    folders = [r.folder for r in parts if r.folder]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of a keyed table, or None before the first commit."""
-    v = _committed(spark, path)
-    return None if v is None else spark.read.parquet(f"{path}/version={v}")
+    """A keyed table as it is now, or None before the first write."""
+    return _read(spark, _folders(spark, path))
+
+
+def _write_parts(df: DataFrame, path: str, keys: Sequence[str], parts: Sequence[int], version: int) -> int:
+    spark, schema = df.sparkSession, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.withColumn("part", _part(keys)).write.partitionBy("part").parquet(folder)
+    filled = {r.part for r in spark.read.schema("part int").parquet(folder).distinct().collect()}
+    rows = [(version, p, f"{folder}/part={p}" if p in filled else None, schema) for p in parts]
+    spark.createDataFrame(rows, "version int, part int, folder string, schema string").coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+    return version
+
+
+def _part(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
 
 
-def write_version(spark: SparkSession, df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version of the table and commit it."""
-    v = (_committed(spark, path) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{path}/version={v}")
-    spark.createDataFrame([(v, datetime.now())], "version int, committed_at timestamp") \
-        .coalesce(1).write.mode("append").parquet(f"{path}/_commits")
-    return v
+def write_version(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str]) -> int:
+    """Replace a whole keyed table by ``df``; returns the number of the write."""
+    version = max((r.version for r in _folders(spark, path)), default=0) + 1
+    return _write_parts(df, path, keys, range(PARTS), version)
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
            order: str | None = None) -> int:
-    """Replace rows with matching keys and insert the rest; returns the committed version.
+    """Replace rows with matching keys and insert the rest; returns the number of the write.
 
-    Within ``updates`` the row with the greatest ``order`` wins per key.  Re-applying
-    the same updates yields the same table.
+    Within ``updates`` the row with the greatest ``order`` wins per key.  Only the parts of
+    the table that hold such keys are read and written.  Re-applying the same updates yields
+    the same table.
     """
-    latest = dedupe_latest(updates, keys, order) if order else updates
-    current = read_versioned(spark, path)
-    merged = latest if current is None else (
-        current.join(latest.select(*keys), list(keys), "left_anti").unionByName(latest))
-    return write_version(spark, merged, path)
+    latest = materialize(dedupe_latest(updates, keys, order) if order else updates)
+    touched = sorted(r.part for r in latest.select(_part(keys).alias("part")).distinct().collect())
+    parts = _folders(spark, path)
+    version = max((r.version for r in parts), default=0)
+    if not touched and parts:
+        return version
+    merged, current = latest, _read(spark, [r for r in parts if r.part in touched])
+    if current is not None:
+        replaced = latest.select(*(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)))
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)))
+        merged = current.join(replaced, same, "left_anti").unionByName(latest)
+    return _write_parts(merged, path, keys, touched or range(PARTS), version + 1)
