@@ -39,18 +39,39 @@ def value_text(value: Column) -> Column:
 CORRUPT = "_corrupt_record"
 
 
-def parse_json(text: Column, wire: T.StructType) -> tuple[Column, T.StructType]:
-    """``from_json`` of ``wire`` plus a corrupt-record field, and the schema used.
+def _as_sent(kind: T.DataType) -> T.DataType:
+    """``kind`` with texts as variants, which remember what JSON type a value had."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_sent(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def parse_json(text: Column, wire: T.StructType) -> Column:
+    """``from_json`` of ``wire`` plus a corrupt-record field; ``typed`` reads its fields.
 
     A record that parses cleanly is a JSON object exactly when its text starts
     with ``{`` and nothing follows the object; ``is_json_object`` parses a second
-    time only what the parser flags (broken JSON, or an object with a field of the
+    time only what the parser flags (broken JSON, or an object with a number of the
     wrong JSON type) or what may hold more than one value.
     """
-    schema = T.StructType(wire.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                                      "allowSingleQuotes": "false"})
-    return parsed, schema
+    schema = T.StructType(_as_sent(wire).fields + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                                      "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def typed(parsed: Column, field: T.StructField) -> Column:
+    """A field of a parsed record; null where the JSON value had another type than text, number and so on.
+
+    ``timestamp`` may be a number or text and becomes event time.
+    """
+    value = parsed.getField(field.name)
+    if field.name == "timestamp":
+        return event_time(value.cast("string"))
+    if isinstance(field.dataType, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*(typed(value, f).alias(f.name) for f in field.dataType.fields)))
+    if isinstance(field.dataType, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return value
 
 
 def is_json_object(text: Column, corrupt: Column) -> Column:
@@ -70,27 +91,21 @@ def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ())
     turned into event time (epoch milliseconds or ISO-8601 text).
     """
     text = F.col("value").cast("string")
-    parsed, _ = parse_json(text, wire)
-    # The parse goes through a generator so that it runs once per record: a
-    # later filter on decoded fields (say, on validity) cannot be pushed below
-    # a generator, whereas pushed through a plain projection it would repeat
+    # The parse and the object test go through generators so that they run once per
+    # record: a later filter on decoded fields (say, on validity) cannot be pushed
+    # below a generator, whereas pushed through a plain projection it would repeat
     # ``from_json`` once for every field the filter mentions.
     staged = envelope.select(
         *keep,
         F.col("key").cast("string").alias("key_text"),
         F.col("timestamp").alias("processing_time"),
         *([] if "value" in keep else ["value"]),
-        F.inline(F.array(F.struct(parsed.alias("_j")))),
+        F.inline(F.array(F.struct(parse_json(text, wire).alias("_j")))),
     )
     is_object = is_json_object(F.col("value").cast("string"), F.col(f"_j.{CORRUPT}"))
-    fields = []
-    for f in wire.fields:
-        c = F.col(f"_j.{f.name}")
-        if f.name == "timestamp":
-            c = event_time(c)
-        fields.append(F.when(F.col("_is_object"), c).alias(f.name))
-    with_flag = staged.withColumn("_is_object", is_object)
-    return with_flag.select(*keep, "key_text", *fields, "processing_time", "_is_object")
+    tested = staged.select("*", F.inline(F.array(F.struct(is_object.alias("_is_object")))))
+    fields = [F.when(F.col("_is_object"), typed(F.col("_j"), f)).alias(f.name) for f in wire.fields]
+    return tested.select(*keep, "key_text", *fields, "processing_time", "_is_object")
 
 
 def decode_events(envelope: DataFrame) -> DataFrame:
@@ -304,19 +319,19 @@ def topic_validity(envelope: DataFrame) -> DataFrame:
     staged = envelope.filter(F.col("topic").isin(*_TOPIC_SHAPES)).select(
         "topic", F.col("timestamp").alias("processing_time"), "value",
         F.inline(F.array(F.struct(*[
-            F.when(F.col("topic") == t, parse_json(text, needed(t, wire))[0]).alias(f"_j{i}")
+            F.when(F.col("topic") == t, parse_json(text, needed(t, wire))).alias(f"_j{i}")
             for i, (t, (wire, _)) in enumerate(_TOPIC_SHAPES.items())]))))
     corrupt = F.coalesce(*[F.col(f"_j{i}.{CORRUPT}") for i in range(len(_TOPIC_SHAPES))])
-    parsed = staged.withColumn("_is_object", is_json_object(text, corrupt))
+    parsed = staged.select("*", F.inline(F.array(F.struct(is_json_object(text, corrupt).alias("_is_object")))))
     valid = F.lit(False)
     for i, t in reversed(list(enumerate(_TOPIC_SHAPES))):
         j = F.col(f"_j{i}")
         ok = F.col("_is_object")
+        fields = {f.name: typed(j, f) for f in needed(t, _TOPIC_SHAPES[t][0]).fields}
         for c in required[t]:
-            v = event_time(j.getField(c)) if c == "timestamp" else j.getField(c)
-            ok = ok & v.isNotNull()
+            ok = ok & fields[c].isNotNull()
         if t == ACTIVITY_TOPIC:
-            et, dt = j.getField("event_type"), j.getField("device_info").getField("device_type")
+            et, dt = fields["event_type"], fields["device_info"].getField("device_type")
             ok = ok & et.isin(*EVENT_TYPES) & (dt.isNull() | dt.isin(*DEVICE_TYPES))
         valid = F.when(F.col("topic") == t, ok).otherwise(valid)
     return parsed.select("topic", "processing_time", valid.alias("valid"))

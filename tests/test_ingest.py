@@ -135,3 +135,29 @@ def test_project_nested_leaf_names(spark, sf001):
     out = project_nested(dec, ["event_id", "device_info.device_type", "geo_data.*"])
     assert out.columns == ["event_id", "device_type", "ip_address", "country", "city",
                            "latitude", "longitude"]
+
+
+def test_values_of_the_wrong_type(spark):
+    """Made-up records in which each field in turn has each JSON type."""
+    kinds = {str: ["x", "42", "", "NaN"], int: [42], float: [1.5], bool: [True], dict: [{"x": 1}], list: [["x"]], type(None): [None]}
+    texts = ["event_id", "user_id", "session_id", "event_type", "page_url", "referrer_url", "product_id", "product_category"]
+    rows = []
+    for field in [*texts, "product_price", "quantity", "device_info", "timestamp"]:
+        for value in (v for values in kinds.values() for v in values):
+            rows.append({"event_id": "e", "session_id": "s"} | {field: value})
+    rows.append({"event_id": "e", "device_info": {"os": 5, "browser": "b", "device_type": ["x"]}, "geo_data": {"latitude": "1.5", "city": False, "country": "DE"}})
+    envelope = spark.createDataFrame([(b"k", json.dumps(r).encode(), "user-activity", 0, i, datetime(2025, 3, 3)) for i, r in enumerate(rows)], ENVELOPE)
+    got = {r.offset: r for r in ingest.decode_events(envelope).collect()}
+    for i, row in enumerate(rows[:-1]):
+        for field in texts:
+            assert got[i][field] == (row.get(field) if isinstance(row.get(field), str) else None), row
+        price, quantity = row.get("product_price"), row.get("quantity")
+        assert got[i].product_price == (price if type(price) in (int, float) else None), row
+        assert got[i].quantity == (quantity if type(quantity) is int else None), row
+        assert (got[i].device_info is None) == (not isinstance(row.get("device_info"), dict)), row
+        at = row.get("timestamp")
+        assert got[i].timestamp == _event_time(int(at) if isinstance(at, float) else at), row
+    last = got[len(rows) - 1]
+    assert tuple(last.device_info) == (None, "b", None, None) and tuple(last.geo_data) == (None, "DE", None, None, None)
+    reasons = {r.offset: r.reasons for r in ingest.validate_contract(envelope).collect()}
+    assert "missing_event_id" in reasons[4] and "missing_event_id" not in reasons[0]

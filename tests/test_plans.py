@@ -21,6 +21,13 @@ def test_no_python_evaluation(spark, sf001, query):
     assert "Python" not in plan and "BatchEvalPython" not in plan and "ArrowEval" not in plan
 
 
+@pytest.mark.parametrize("query", [ingest.decode_events, ingest.flatten_activity], ids=lambda q: q.__name__)
+def test_each_record_is_parsed_once(spark, sf001, query):
+    """One parse of the record, and one that only touches what the first one flags."""
+    tree = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.count("from_json(") == 2
+
+
 def test_trailing_hour_filter_reaches_the_scan(spark, sf001):
     plan = _plan(quality.audit_validity(spark, sf001))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in plan
