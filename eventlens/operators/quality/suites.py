@@ -137,13 +137,18 @@ def load_suite(path: str) -> list[Check]:
 
 
 def load_channels(path: str) -> list[Channel]:
-    """The alert channels under ``alerting`` in a configuration file.
+    """The alert channels of a configuration file."""
+    return channels_of(_read_config(path))
+
+
+def channels_of(config: Mapping[str, Any]) -> list[Channel]:
+    """The alert channels under ``alerting`` in a configuration.
 
     Each has ``enabled``, ``threshold`` and where it sends to: ``recipients``, or a
     ``channel`` behind a ``webhook``.
     """
     found = []
-    for name, entry in _read_config(path).get("alerting", {}).items():
+    for name, entry in config.get("alerting", {}).items():
         to = ",".join(entry.get("recipients") or []) or entry.get("channel") or entry.get("webhook")
         found.append(Channel(name, bool(entry.get("enabled", False)), entry.get("threshold"), to))
     return found
@@ -154,3 +159,12 @@ SUITES = {
     "iot_sensors": SENSOR_SUITE,
     "transactions": TRANSACTION_SUITE,
 }
+
+#: All shipped checks and alert channels, in the form of a configuration file.
+SHIPPED_CONFIG = {
+    "checks": [*ACTIVITY_SUITE, *SENSOR_SUITE, *TRANSACTION_SUITE],
+    "alerting": {
+        "email": {"enabled": True, "threshold": 0.8, "recipients": ["data-alerts@example.com"]},
+        "slack": {"enabled": True, "threshold": 0.9, "channel": "#data-quality-alerts"},
+    },
+}

@@ -8,6 +8,7 @@ output folder explicitly for scheduled use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import alerts, anomalies, replay, rollups
 from eventlens.operators.quality import audits
 from eventlens.operators.quality.checks import evaluate, summarize
-from eventlens.operators.quality.suites import SUITES, build_suite
+from eventlens.operators.quality.suites import SHIPPED_CONFIG, SUITES, build_suite, channels_of
 from eventlens.plans.activity import HOURLY_METRICS_SQL
 from eventlens.plans.defaults import AS_OF, AS_OF_SQL
 from eventlens.session import materialize, run_dir
@@ -32,15 +33,15 @@ from eventlens.sources.tables import (
 
 def run_hourly_batch(spark: SparkSession, events: DataFrame, as_of: datetime, out: str) -> DataFrame:
     """Audit the trailing hour, upsert the previous hour's KPIs, score KPI anomalies after
-    the upsert, and record run metadata.  Re-running an hour leaves one KPI row per hour."""
+    the upsert, and record run metadata.  Re-running an hour adds nothing."""
     for audit in (audits.audit_completeness, audits.audit_validity, audits.audit_uniqueness):
         sinks.append_stamped(audits.as_history_rows(audit(events, as_of)),
-                             f"{out}/data_quality_checks", as_of)
+                             f"{out}/data_quality_checks", as_of, ["check_name"])
     kpi = rollups.hourly_metrics(events, as_of)
     sinks.upsert(spark, kpi, f"{out}/hourly_metrics", ["hour_timestamp"])
     recent = anomalies.events_for_trailing_hours(events, as_of)
     scored = anomalies.kpi_anomalies(rollups.hourly_metrics(recent), as_of)
-    sinks.append_stamped(scored, f"{out}/anomaly_detection_results", as_of)
+    sinks.append_stamped(scored, f"{out}/anomaly_detection_results", as_of, ["metric_name"])
     sinks.append_stamped(rollups.run_metadata(events, as_of), f"{out}/dashboard_metadata", as_of)
     return sinks.read_versioned(spark, f"{out}/hourly_metrics").filter(
         F.col("hour_timestamp") == F.lit(rollups.previous_hour(as_of)[0]))
@@ -104,18 +105,20 @@ FROM (SELECT as_of, n, 'null_check' AS check_name, 'completeness' AS check_type,
 
 
 def run_quality_suite(spark: SparkSession, df: DataFrame, suite: str, check_timestamp: datetime,
-                      out: str, run_id: int | None = None) -> DataFrame:
-    """Run a source's shipped suite; add results, the run summary and channel decisions to
+                      out: str, run_id: int | None = None, entries: Sequence[Mapping] | None = None,
+                      channels: Sequence[alerts.Channel] = alerts.DEFAULT_CHANNELS) -> DataFrame:
+    """Run a source's suite, by default the shipped one; add results, the run summary and channel decisions to
     the histories under ``out``.  A rerun for the same time adds nothing.  A check that could
     not run counts as one failure."""
-    checks = build_suite(SUITES[suite])
+    entries = SUITES[suite] if entries is None else entries
+    checks = build_suite(entries)
     outs = evaluate(df, checks)
     if run_id is None:  # one per suite and time
         run_id = int(check_timestamp.timestamp()) * 100 + list(SUITES).index(suite)
     total = df.count()
     # failure_count is a 32-bit column
     failures = [0 if o.passed else min(max(o.failures, 1), 2**31 - 1) for o in outs]
-    rows = [(run_id, suite, i, ch.name, ch.check_type, o.passed, o.message, failures[i], total,
+    rows = [(run_id, suite, i, ch.name, entries[i]["type"], o.passed, o.message, failures[i], total,
              check_timestamp)
             for i, (ch, o) in enumerate(zip(checks, outs))]
     results = spark.createDataFrame(
@@ -125,7 +128,7 @@ def run_quality_suite(spark: SparkSession, df: DataFrame, suite: str, check_time
     sinks.append_new(results, f"{out}/check_history", ["run_id", "position"])
     summary = summarize(results, ["run_id"], extra={"suite": F.max("suite")})
     sinks.append_new(summary, f"{out}/check_summaries", ["run_id"])
-    sinks.append_new(alerts.pass_rate_alerts(summary), f"{out}/alert_decisions", ["run_id", "channel"])
+    sinks.append_new(alerts.pass_rate_alerts(summary, channels), f"{out}/alert_decisions", ["run_id", "channel"])
     return results.select("position", F.col("check_name").alias("name"), "passed", "message")
 
 
@@ -138,6 +141,34 @@ def quality_suite_job(spark: SparkSession, base_dir: str, suite: str = "user_act
     return run_quality_suite(spark, df, suite, AS_OF, run_dir(spark, "quality_suite_job"))
 
 
+#: How the names of a source's checks begin in a configuration.
+SUITE_PREFIXES = {"user_activity": "user_activity_", "iot_sensors": "iot_sensor_", "transactions": "transaction_"}
+
+
+def run_configured_suites(spark: SparkSession, tables: Mapping[str, DataFrame], config: Mapping,
+                          check_timestamp: datetime, out: str) -> DataFrame:
+    """Run the checks of a configuration on their sources; add the results to the history under ``out``.
+
+    Returns the stored checks of these runs with their suite's pass rate and the channels that
+    fire.  Another ``check_timestamp`` adds runs, the same one nothing."""
+    channels = channels_of(config)
+    for suite, table in tables.items():
+        entries = [e for e in config["checks"] if e["name"].startswith(SUITE_PREFIXES[suite])]
+        run_quality_suite(spark, table, suite, check_timestamp, out, entries=entries, channels=channels)
+    stored = spark.read.parquet(f"{out}/check_history").where(F.col("check_timestamp") == F.lit(check_timestamp))
+    rates = stored.groupBy("run_id").agg(F.avg(F.col("passed").cast("int")).alias("pass_rate"))
+    fired = spark.read.parquet(f"{out}/alert_decisions").groupBy("run_id").agg(F.sort_array(F.collect_set("channel")).alias("channels"))
+    return stored.join(rates, "run_id").join(fired, "run_id", "left").select(
+        "suite", "position", "check_name", "check_type", "passed", "pass_rate",
+        F.coalesce("channels", F.array().cast("array<string>")).alias("channels"))
+
+
+def configured_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shipped configuration's checks of all three sources, and the alert channels that fire."""
+    tables = {suite: read_table(spark, base_dir, name) for suite, name in SUITE_TABLES.items()}
+    return run_configured_suites(spark, tables, SHIPPED_CONFIG, AS_OF, run_dir(spark, "configured_quality_job"))
+
+
 # Keep periods per landed table and its time column.
 RETENTION = {
     ACTIVITY_LOG: ("timestamp", timedelta(days=7)),

@@ -38,9 +38,9 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     append(df.join(stored, list(keys), "left_anti").select(df.columns), path)
 
 
-def append_stamped(df: DataFrame, path: str, created_at: datetime, fmt: str = "parquet") -> None:
-    """Append result rows stamped with ``created_at``."""
-    append(df.withColumn("created_at", F.lit(created_at).cast("timestamp")), path, fmt=fmt)
+def append_stamped(df: DataFrame, path: str, created_at: datetime, keys: Sequence[str] = ()) -> None:
+    """Append result rows stamped with ``created_at``, unless the table has rows of that time and ``keys``."""
+    append_new(df.withColumn("created_at", F.lit(created_at).cast("timestamp")), path, ["created_at", *keys])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:

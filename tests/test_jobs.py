@@ -22,8 +22,8 @@ def test_hourly_batch_rerun_keeps_one_kpi_row(spark, sf001):
     stored = read_versioned(spark, f"{out}/hourly_metrics")
     assert stored.count() == 1
     assert_same(first, rows_of(rollups.hourly_metrics(events, AS_OF)))
-    assert spark.read.parquet(f"{out}/data_quality_checks").count() == 6
-    assert spark.read.parquet(f"{out}/dashboard_metadata").count() == 2
+    assert spark.read.parquet(f"{out}/data_quality_checks").count() == 3
+    assert spark.read.parquet(f"{out}/dashboard_metadata").count() == 1
 
 
 def test_kpi_backfill_matches_sql(spark, sf001):
@@ -51,6 +51,28 @@ def test_suite_histories_build_up_and_read_back(spark, sf001):
     assert all((r.failure_count == 0) == r.passed and r.total_records > 0 for r in newest)
 
 
+def test_configured_suites_keep_one_history(spark, sf001):
+    out = run_dir(spark, "configured")
+    tables = {suite: spark.read.parquet(table_path(sf001, name)) for suite, name in jobs.SUITE_TABLES.items()}
+    run = lambda at, config=jobs.SHIPPED_CONFIG: rows_of(jobs.run_configured_suites(spark, tables, config, at, out))
+    first = run(AS_OF)
+    assert sorted(run(AS_OF), key=str) == sorted(first, key=str)
+    shipped = {(s, i): q for s, f in (("user_activity", quality.activity_suite), ("iot_sensors", quality.sensor_suite), ("transactions", quality.transaction_suite))
+               for i, q in ((r.position, r.passed) for r in f(spark, sf001).collect())}
+    assert {r[:2]: r[4] for r in first} == shipped and len(first) == 13
+    names = {(s, i): (e["name"], e["type"]) for s, entries in SUITES.items() for i, e in enumerate(entries)}
+    assert {r[:2]: r[2:4] for r in first} == names
+    for suite, _, _, _, _, rate, channels in first:
+        passed = [v for (s, _), v in shipped.items() if s == suite]
+        assert rate == sum(passed) / len(passed)
+        assert list(channels) == [name for name, limit in (("email", 0.8), ("slack", 0.9)) if rate < limit]
+    # made-up channels: one is off, one has nowhere to send to
+    quiet = jobs.SHIPPED_CONFIG | {"alerting": {"email": {"enabled": False, "threshold": 2, "recipients": ["a@example.com"]}, "chat": {"enabled": True, "threshold": 2}}}
+    assert {tuple(r[6]) for r in run(AS_OF + timedelta(hours=1), quiet)} == {()}
+    assert spark.read.parquet(f"{out}/check_history").count() == 26
+    assert history.latest_results(spark.read.parquet(f"{out}/check_history")).count() == 13
+
+
 def test_retention_counts(spark, sf001):
     got = {r.source: (r.kept_rows, r.dropped_rows) for r in jobs.retention_job(spark, sf001).collect()}
     for table, (ts, keep) in jobs.RETENTION.items():
