@@ -76,12 +76,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no payload of its own; its size is that of the page it refers to.
     """
     archives = stored(write_archives(read_table(spark, folder, "pages"), run_dir(spark, "archives"), CRAWL_DATE), "archives-written")
-    records = read_records(index_archives(archives))
+    records = read_records(stored(index_archives(archives), "archive-index"))
     records = stored(records.select("record_id", "record_type", "refers_to", "payload_digest", "found_digest", F.octet_length("payload").cast("long").alias("size")), "records")
-    full = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(F.max("size").alias("full_size"))
+    full = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"), F.col("found_digest").alias("payload_digest"))
+    full = full.agg(F.max("size").alias("full_size"))
     whole = F.col("record_type") == "response"
     page_id = lambda c: F.col(c).cast(read_table(spark, folder, "pages").schema["page_id"].dataType)
-    return records.join(full, "refers_to", "left").select(
+    return records.join(full, ["refers_to", "payload_digest"], "left").select(
         page_id("record_id").alias("page_id"), F.when(whole, F.col("size")).otherwise(F.col("full_size")).alias("payload_bytes"),
         F.when(whole, F.col("found_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", page_id("refers_to").alias("refers_to"),

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 #: Bytes of an archive that one task reads.
 SPLIT_BYTES = 64 << 20
+#: Tasks that an archive job is dealt to at most; each then takes several archives or ranges.
+MOST_TASKS = 20_000
 
 INDEX = "file string, offset long, length long, url string, record_type string, record_id string, refers_to string, payload_digest string"
 _PREFIX = "urn:page:"
@@ -146,8 +148,12 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def index_archives(files: DataFrame) -> DataFrame:
-    """Index archives (column ``file``: URIs): a row per record with its place, URL, type, ids and payload digest."""
-    return files.select("file").repartition("file").mapInArrow(_index, INDEX)
+    """Index archives (column ``file``: URIs): a row per record with its place, URL, type, ids and payload digest.
+
+    As the list of files is short, Spark would read it in one task; it is dealt to a task per archive, up to ``MOST_TASKS``.
+    """
+    tasks = min(max(files.count(), 1), MOST_TASKS)
+    return files.select("file").repartition(tasks).mapInArrow(_index, INDEX)
 
 
 def ranges(places: list[tuple[str, int, int]], gap: int = GAP_BYTES, most: int = READ_BYTES) -> Iterator[tuple[str, int, int, list[int]]]:
@@ -182,6 +188,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Read the indexed records: adds ``payload`` (empty for revisits) and ``found_digest``, the digest of what was read."""
-    spread = index.repartition("file", F.floor(F.col("offset") / SPLIT_BYTES)).sortWithinPartitions("file", "offset")
+    """Read the indexed records: adds ``payload`` (empty for revisits) and ``found_digest``, the digest of what was read.
+
+    The number of tasks follows the records' bytes, so store the index before reading by it.
+    """
+    tasks = min((index.agg(F.sum("length")).first()[0] or 0) // SPLIT_BYTES + 1, MOST_TASKS)
+    spread = index.repartition(tasks, "file", F.floor(F.col("offset") / SPLIT_BYTES)).sortWithinPartitions("file", "offset")
     return spread.mapInArrow(_read, f"{INDEX}, payload binary, found_digest string")
