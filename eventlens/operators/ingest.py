@@ -103,8 +103,11 @@ def decode(envelope: DataFrame, wire: T.StructType, *, keep: Sequence[str] = ())
         F.inline(F.array(F.struct(parse_json(text, wire).alias("_j")))),
     )
     is_object = is_json_object(F.col("value").cast("string"), F.col(f"_j.{CORRUPT}"))
-    tested = staged.select("*", F.inline(F.array(F.struct(is_object.alias("_is_object")))))
-    fields = [F.when(F.col("_is_object"), typed(F.col("_j"), f)).alias(f.name) for f in wire.fields]
+    # event time tests its text in several ways; apart from the other fields, it compiles to faster code
+    at = [typed(F.col("_j"), f).alias("_at") for f in wire.fields if f.name == "timestamp"]
+    tested = staged.select("*", F.inline(F.array(F.struct(is_object.alias("_is_object"), *at))))
+    value = lambda f: F.col("_at") if f.name == "timestamp" else typed(F.col("_j"), f)
+    fields = [F.when(F.col("_is_object"), value(f)).alias(f.name) for f in wire.fields]
     return tested.select(*keep, "key_text", *fields, "processing_time", "_is_object")
 
 
