@@ -14,9 +14,11 @@ most of the text: then they are wrappers of the whole page.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from os.path import commonprefix
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +30,11 @@ from pyspark.sql import functions as F
 ASIDE = frozenset("script style noscript template head nav footer aside button select textarea iframe svg menu dialog".split())
 #: Words in a class, id or role that mark such elements.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|side|footer|comments?|replies|respond|disqus|related|share|sharing|social|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|nav\w*|menu|"
+    r"breadcrumbs?|sidebar|footer|comments?|replies|respond|disqus|sharing|complementary|contentinfo)(?:$|[\s_-])|"
+    # these begin subjects too, such as side-effects
+    r"(?:notice|side|related|share|social)(?:$|\s|[_-](?:area|articles?|bar|block|box|buttons?|col|icons?|inner|items?|links?|list|media|menu|nav|news|panel|posts?|"
+    r"section|stories|this|widget|wrap)))",
     re.I,
 )
 #: Parts of a class that tell how a page is laid out, not what the element is.
@@ -51,32 +56,63 @@ UNNESTED = frozenset("p li dt dd tr td th option".split())
 class Line(NamedTuple):
     text: str
     tags: int
-    path: tuple[int, ...]  # the elements around it that may hold an article or be left out
+    inner: int  # number of the innermost element around it; 0 is the page
     linked: bool  # all of its words are links
+    block: int  # a block has several lines if parts of it may be left out
+    spaces: tuple[bool, bool]  # whether white space was before and after it
+
+
+@dataclass(slots=True)
+class Element:
+    """An element that may hold an article or be left out.  It holds the lines from ``first`` up to ``end``.
+
+    ``doubtful`` and ``article`` number the innermost elements around it, itself included,
+    that are left out unless they hold most of the text, and that are articles.
+    """
+
+    kind: str
+    outer: int
+    first: int
+    end: int = -1
+    doubtful: int = 0
+    article: int = 0
+    by_readers: bool = False
 
 
 class PageLines(HTMLParser):
-    """Lines of a page, without those of elements that are never part of an article."""
+    """Lines of a page, without those of elements that are never part of an article.
+
+    Every step takes about the same time however many elements are open.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # name, hidden, number if in paths
-        self.kinds: dict[int, str] = {}
-        self.doubtful: dict[int, bool] = {}  # elements to leave out unless they hold most of the text; whether readers wrote them
+        self.elements = [Element("", 0, 0)]
+        self.open: list[tuple[str, bool, int]] = []  # name, hidden, innermost numbered element
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each name stands
         self.text: list[str] = []
-        self.tags = self.hidden = self.links = 0
-        self.linked = True
+        self.tags = self.hidden = self.links = self.block = 0
+        self.linked, self.space = True, False
 
-    def flush(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.lines.append(Line(text, self.tags, tuple(n for _, _, n in self.open if n), self.linked))
-            self.tags = 0
+    def inner(self, depth: int) -> int:
+        """The innermost numbered element of the ``depth`` outermost open ones."""
+        return self.open[depth - 1][2] if depth else 0
+
+    def flush(self, ends: bool = True) -> None:
+        """End a line, and its block too unless the next line goes on with it."""
+        whole = "".join(self.text)
+        if text := " ".join(whole.split()):
+            spaces = self.space or whole[0].isspace(), whole[-1].isspace()
+            self.lines.append(Line(text, self.tags, self.inner(len(self.open)), self.linked, self.block, spaces))
+            self.tags, self.space = 0, False
+        self.space = not ends and (self.space or bool(whole) and not text)
+        self.block += ends
         self.text, self.linked = [], True
 
     def handle_starttag(self, tag, attrs):
         if tag in UNNESTED:
-            self.end(tag, HOLDERS | {"ul", "ol", "dl", "table"} - {tag})
+            self.end(tag, HOLDERS | {"ul", "ol", "dl", "table"})
         if tag == "body":
             self.end("head")
         if tag == "br":
@@ -88,32 +124,43 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in EMPTY:
             return
-        around = {name for name, _, _ in self.open} if tag in ("header", "label") else ()
-        aside = tag in ASIDE or tag == "header" and "article" not in around or tag == "label" and "form" in around
+        aside = tag in ASIDE or tag == "header" and not self.places["article"] or tag == "label" and bool(self.places["form"])
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         named = tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names) and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))
-        number = 0
+        if named and tag in INLINE:
+            self.flush(ends=False)
+        number = outer = self.inner(len(self.open))
         if tag in HOLDERS or tag == "form" or named:
-            number = len(self.kinds) + 1
-            self.kinds[number] = tag
+            number, around = len(self.elements), self.elements[outer]
+            element = Element(tag, outer, len(self.lines), doubtful=around.doubtful, article=around.article)
             if tag == "form" or named:
-                self.doubtful[number] = bool(READER_NAMES.search(names))
+                element.doubtful, element.by_readers = number, bool(READER_NAMES.search(names))
+            if tag in ("article", "main"):
+                element.article = number
+            self.elements.append(element)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, aside, number))
         self.hidden += aside
         self.links += tag == "a"
 
     def end(self, tag: str, within=frozenset()) -> None:
-        """Close the innermost open ``tag`` and what is open in it, but look no further than ``within``."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if tag not in INLINE or any(n for _, _, n in self.open[i:]):
-                    self.flush()
-                self.hidden -= sum(aside for _, aside, _ in self.open[i:])
-                self.links -= sum(name == "a" for name, _, _ in self.open[i:])
-                del self.open[i:]
-                return
-            if self.open[i][0] in within:
-                return
+        """Close the innermost open ``tag`` and what is open in it, unless an element of ``within`` lies between."""
+        if not self.places[tag]:
+            return
+        depth = self.places[tag][-1]
+        if any(self.places[name] and self.places[name][-1] > depth for name in within):
+            return
+        number, outer = self.inner(len(self.open)), self.inner(depth)
+        if tag not in INLINE or number != outer:
+            self.flush(ends=any(name not in INLINE for name, _, _ in self.open[depth:]))
+        while number != outer:
+            self.elements[number].end = len(self.lines)
+            number = self.elements[number].outer
+        for name, aside, _ in self.open[depth:]:
+            self.places[name].pop()
+            self.hidden -= aside
+            self.links -= name == "a"
+        del self.open[depth:]
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -125,37 +172,64 @@ class PageLines(HTMLParser):
             if self.linked and not self.links and any(map(str.isalnum, data)):
                 self.linked = False
 
-    def shown(self) -> list[Line]:
-        """The lines outside of doubtful elements, or in such that hold more text than is outside of all."""
-        size, first = dict.fromkeys(self.doubtful, 0), {}
+    def close(self) -> None:
+        super().close()
+        self.flush()
+        for element in self.elements:
+            if element.end < 0:
+                element.end = len(self.lines)
+
+    def shown(self) -> dict[int, Line]:
+        """The lines outside of doubtful elements, or in such that hold more text than is outside of all; by place."""
+        before = [0, *accumulate(len(line.text) for line in self.lines)]
+        size = {n: before[e.end] - before[e.first] for n, e in enumerate(self.elements) if n and e.doubtful == n and e.end > e.first}
+        own = defaultdict(list)  # lines by the innermost doubtful element
         for i, line in enumerate(self.lines):
-            for n in line.path:
-                if n in size:
-                    size[n] += len(line.text)
-                    first.setdefault(n, i)
-        left_out = set(size)
-        is_open = lambda: [left_out.isdisjoint(line.path) for line in self.lines]
-        shown = is_open()
-        for n in sorted(first, key=lambda n: (-size[n], n)):
-            if size[n] <= sum(len(line.text) for line, x in zip(self.lines, shown) if x):
+            own[self.elements[line.inner].doubtful].append(i)
+        shown, total, first_long = set(), 0, len(self.lines)
+        low, high = 0, len(self.lines)  # the lines that lie in every article that has a line shown
+
+        def show(n: int) -> None:
+            nonlocal total, first_long, low, high
+            shown.add(n)
+            for i in own[n]:
+                total += len(self.lines[i].text)
+                if len(self.lines[i].text) >= LONG:
+                    first_long = min(first_long, i)
+                if article := self.elements[self.lines[i].inner].article:
+                    low, high = max(low, self.elements[article].first), min(high, self.elements[article].end)
+
+        show(0)
+        for n in sorted(size, key=lambda n: (-size[n], n)):  # an element comes before those in it
+            element = self.elements[n]
+            if size[n] <= total:
                 break
             # what readers wrote follows an article, however short that is
-            if self.doubtful[n] and any(x and len(line.text) >= LONG for line, x in zip(self.lines[: first[n]], shown)):
+            if element.by_readers and first_long < element.first:
                 continue
             # an advert or sidebar beside an article, however long, isn't a wrapper
-            around = self.lines[first[n]].path
-            if self.kinds[n] != "form" and any(x and self.kinds[m] in ("article", "main") and m not in around for line, x in zip(self.lines, shown) for m in line.path):
+            if element.kind != "form" and not low <= element.first < high:
                 continue
-            left_out.remove(n)
-            shown = is_open()
-        lines, tags = [], 0
-        for line, x in zip(self.lines, shown):
+            if self.elements[element.outer].doubtful in shown:
+                show(n)
+        lines, tags = {}, 0
+        for i, line in enumerate(self.lines):
             tags += line.tags
-            if x:
-                lines.append(line._replace(tags=tags))
+            if self.elements[line.inner].doubtful in shown:
+                lines[i] = line._replace(tags=tags)
                 tags = 0
         return lines
 
+    def around(self, first: int, last: int) -> list[Element]:
+        """The elements that hold both of these lines, outermost first."""
+        number, found = self.lines[first].inner, []
+        while number:
+            element = self.elements[number]
+            if element.end > last:
+                found.append(element)
+            number = element.outer
+        return found[::-1]
+
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Which lines belong to the cluster of high text-to-tag ratios, after Gaussian smoothing."""
@@ -166,23 +240,35 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def joined(lines: list[Line]) -> str:
+    """The text of ``lines``, with a line feed between blocks."""
+    parts, last = [], None
+    for line in lines:
+        if last is not None:
+            parts.append("\n" if line.block != last.block else " " if last.spaces[1] or line.spaces[0] else "")
+        parts.append(line.text)
+        last = line
+    return "".join(parts)
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty if the page has no text outside of menus and the like."""
     page = PageLines()
     page.feed(html)
     page.close()
-    page.flush()
     lines = page.shown()
     if not lines:
         return ""
-    size = np.array([len(line.text) for line in lines], float)
-    chosen = content_lines(size / np.maximum([line.tags for line in lines], 1))
-    # the elements around all content, outermost first
-    around = commonprefix([line.path for line, content in zip(lines, chosen) if content])
-    articles = [i for i, n in enumerate(around) if page.kinds[n] in ("article", "main")]
+    size = np.array([len(line.text) for line in lines.values()], float)
+    chosen = content_lines(size / np.maximum([line.tags for line in lines.values()], 1))
+    content = [i for i, content in zip(lines, chosen) if content]
+    around = page.around(content[0], content[-1])
+    articles = [i for i, element in enumerate(around) if element.kind in ("article", "main")]
     depth = articles[0] if articles else len(around) - 1
-    inside, beside = set(around[depth : depth + 1]), set(around[max(depth - 1, 0) : depth])
-    return "\n".join(line.text for line in lines if not inside or not inside.isdisjoint(line.path) or not line.linked and not beside.isdisjoint(line.path))
+    if depth < 0:
+        return joined(list(lines.values()))
+    inside, beside = around[depth], around[max(depth - 1, 0)]
+    return joined([line for i, line in lines.items() if inside.first <= i < inside.end or not line.linked and beside.first <= i < beside.end])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -34,11 +35,25 @@ LONG = "A sentence that is long enough to be the main matter of the page, and th
     (f"<body><div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div>The end.</div></div>", f"Title\n{LONG}\n{LONG}\n{LONG}\nThe end."),
     (f"<main><article><p>{LONG}</p><p>{LONG}</p></article><section><p>{LONG}</p></section></main>", f"{LONG}\n{LONG}\n{LONG}"),
     (f"<body><article><p>{LONG} One.</p></article><article><p>{LONG} Two.</p></article>", f"{LONG} One.\n{LONG} Two."),
+    (f"<article><p>{LONG}</p><section class=side-effects><p>Rash.</p></section><section class='notice-of-rights'><p>Yes.</p></section><div class=side-box>No</div></article>",
+     f"{LONG}\nRash.\nYes."),
+    (f"<article><p>{LONG} <a class=share>Share</a> On<span class=ad>!</span>. <b>End</b></p><p>{LONG}</p></article>", f"{LONG} On. End\n{LONG}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<div>word ", "<div class=comment>what a reader wrote</div>", "<div class=sidebar>word ", "<p><b>word</q>", "<header>word "])
+def test_time_grows_with_the_page(part):
+    """Unclosed and repeated tags: ten times the page takes about ten times as long, not a hundred times."""
+    def seconds(n):
+        start = time.process_time()
+        main_text(part * n)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 35 * max(min(seconds(4_000) for _ in range(3)), 0.01)
+
+
 def test_extract_table(spark):
     table = spark.createDataFrame([(1, "u", None, 5), (2, None, f"<p>{LONG}é", 6)], "page_id long, url string, html string, text int")
     assert sorted(map(tuple, extract_text(table).collect())) == [(1, "u", "", 0), (2, None, LONG + "é", len(LONG) + 1)]
