@@ -31,20 +31,24 @@ from eventlens.session import materialize
 
 #: Most shingles and texts that are compared with as many others at once.
 BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 4_000
+#: Stands for as many sketch pieces as there are shingles.
+EACH = 1 << BITS
 
 
 @cache
 def bands(percent: int) -> dict[str, np.ndarray]:
-    """Size bands of sets, each half as large again as the last.
+    """Size bands of sets, each half as large again as the last, or so large that sets are only similar to those of the next band.
 
     ``low`` is the smallest size in the band and ``reach`` the largest that can
     be similar to a set of the band.  ``pieces`` is the number of sketch pieces (0
     where only equal sets are similar) and ``spare`` how many of them may be empty
-    while a similar pair still shares one that is not.
+    while a similar pair still shares one that is not.  Below some 65 percent small sets
+    can't fill enough pieces for that; there every shingle is a piece (``EACH``), as
+    similar sets share one.
     """
     low = [1]
     while low[-1] < 1 << 31:
-        low.append(ceil(low[-1] * 1.5))
+        low.append(max(ceil(low[-1] * 1.5), -(-low[-1] * 100 // percent)))
     reach, pieces, spare = [], [], []
     for a, b in zip(low, low[1:]):
         top = (b - 1) * 100 // percent
@@ -55,9 +59,11 @@ def bands(percent: int) -> dict[str, np.ndarray]:
             if n > most + ceil(empty + 2 * sqrt(empty)):
                 break
             n += max(1, n // 256)
+        if most and n * (1 - (1 - 1 / n) ** a) < most + 1 and percent < 70:
+            n = EACH
         reach.append(top)
         pieces.append(n if most else 0)
-        spare.append(n - most - 1)
+        spare.append(EACH if n == EACH else n - most - 1)
     return {k: np.array(v, np.int64) for k, v in {"low": low[:-1], "reach": reach, "pieces": pieces, "spare": spare}.items()}
 
 
@@ -70,7 +76,7 @@ def _pieces(doc, item, node, band, percent) -> Iterator[tuple[np.ndarray, np.nda
     table, turn = bands(percent), 0
     while len(doc):
         pieces = table["pieces"][band[doc]].astype(np.uint64)
-        piece = (item * pieces) >> np.uint64(BITS)
+        piece = np.where(pieces == EACH, item, (item * pieces) >> np.uint64(BITS))
         new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (piece[1:] != piece[:-1])])
         at = doc[new]
         place = piece[new] + (band[at].astype(np.uint64) << np.uint64(32)) + np.uint64(turn << 48)
@@ -139,8 +145,8 @@ def _describe(size: int):
             for row, sets in shingles(batch.column(1), size):
                 sketches = [narrow_sketch(sets.item[a:b]).tobytes() for a, b in zip(sets.first, sets.first[1:])]
                 yield pa.record_batch(
-                    [batch.column(0).slice(row, sets.n), pa.array(sets.count), pa.array(sets.fingerprints().view(np.int64)), pa.array(sketches, pa.binary())],
-                    ["id", "n_shingles", "node", "sketch"],
+                    [batch.column(0).slice(row, sets.n), batch.column(2).slice(row, sets.n), pa.array(sets.count), pa.array(sets.fingerprints().view(np.int64)), pa.array(sketches, pa.binary())],
+                    ["id", "place", "n_shingles", "node", "sketch"],
                 )
 
     return run
@@ -261,28 +267,33 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Returns a row per input row: ``id_col``, ``n_shingles`` (distinct shingles)
     and ``component_id``, the smallest id reachable by links.  A text without
     words (or null) has no shingles and is linked with nothing.  A row without
-    id joins its component but never names it.  Rows may share an id.  No link
+    id joins its component but never names it; where no row has an id, ``component_id``
+    is null.  Rows may share an id.  No link
     is lost: texts that share a sketch piece form clusters, and all pairs of similar
     size within one are compared inside tasks, on blocks of bounded size.  Copies count once, and only links that connect are returned.
 
     Sets are told apart by 64-bit hashes: below some billion distinct texts the
     expected number of confused ones is under one.
     """
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("place", F.xxhash64("id", "text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_describe(size), f"id {kind}, n_shingles long, node long, sketch binary"), "shingle-sets")
-    one = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sets = stored(texts.mapInArrow(_describe(size), f"id {kind}, place long, n_shingles long, node long, sketch binary"), "shingle-sets")
+    row = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")).alias("row")
+    one = sets.where("n_shingles > 0").groupBy("node").agg(row, F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    one = one.select("node", "row.id", "row.place", "n", "sketch")
 
     keys = texts.select("text").mapInArrow(_sketch(size, percent), "key long, node long")
     met = components(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "a long, b long"))
-    screened = _blocks(one.where("id is not null").join(met, "node"), percent).drop("id")
+    screened = _blocks(one.drop("id", "place").join(met, "node"), percent)
     screened = screened.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).mapInArrow(_compare(percent, None), "a long, b long")
 
-    close = one.drop("sketch").where("id is not null").join(components(screened), "node")
-    close = _blocks(close, percent).join(texts, "id").repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
+    close = one.select("node", "place", "n").join(components(screened), "node")
+    # copies without an id have one place, so only one of them is read again
+    texts = texts.where("id is not null").union(texts.where("id is null").dropDuplicates(["place"])).drop("id")
+    close = _blocks(close, percent).join(texts, "place").repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
     linked = components(close.mapInArrow(_compare(percent, size), "a long, b long"))
 
-    named = one.drop("sketch").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = one.select("node", "id").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = named.select("node", "component", "id")
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(smallest, "component").select("node", "component_id")

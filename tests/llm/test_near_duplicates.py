@@ -55,7 +55,7 @@ def made_up_texts(seed, n=260):
     return list(enumerate(texts, 5))
 
 
-@pytest.mark.parametrize("size, percent, seed", [(3, 90, 1), (5, 80, 2), (3, 80, 3)])
+@pytest.mark.parametrize("size, percent, seed", [(3, 90, 1), (5, 80, 2), (3, 80, 3), (2, 65, 4), (3, 60, 5), (1, 50, 6), (3, 100, 7)])
 def test_components_equal_brute_force(spark, monkeypatch, size, percent, seed):
     monkeypatch.setattr(nd, "BLOCK_TEXTS", 20)
     rows = made_up_texts(seed)
@@ -86,6 +86,15 @@ def test_every_similar_pair_shares_a_key():
                 assert keys[0] & keys[1]
 
 
+def test_texts_without_an_id(spark):
+    """They are compared like others, and links may run through them."""
+    words = [f"w{i}" for i in range(40)]
+    near = lambda *changed: " ".join("x" if i in changed else w for i, w in enumerate(words))
+    rows = [(7, near()), (None, near(0)), (None, near(0)), (8, near(0, 1, 2, 3)), (None, "other " + near(20)[::-1]), (None, near(20)[::-1]), (9, "alone")]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1, percent=90).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 7), (0, 7), (7, 7), (8, 7), (9, 9)]
+
+
 def test_odd_rows(spark):
     """Null ids and texts, repeated ids, extra columns and an empty table."""
     rows = [(None, "a b c d e f g h", 1), (3, "a b c d e f g h", 2), (3, "other words here", 3), (2, "other words here", 4), (9, None, 5)]
