@@ -24,6 +24,8 @@ PIECES = regex.compile(
 )
 #: Distinct pieces that a worker remembers, and as many older ones.
 REMEMBERED = 300_000
+#: Longer pieces are counted anew each time, which bounds the memory of what is remembered.
+LONGEST = 60
 
 
 def byte_symbols() -> dict[int, str]:
@@ -58,13 +60,15 @@ def count_symbols(piece: str, ranks: dict[tuple[str, str], int]) -> int:
 
 
 class Remembered(dict):
-    """Answers of ``find``; the newest and those lately used are kept."""
+    """Answers of ``find`` for short texts; the newest and those lately used are kept."""
 
     def __init__(self, find: Callable, most: int = REMEMBERED):
         super().__init__()
         self.find, self.most, self.older = find, most, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST:
+            return self.find(key)
         if len(self) >= self.most:
             self.older = dict(self)
             self.clear()

@@ -8,6 +8,7 @@ from array import array
 import numpy as np
 import pytest
 
+from eventlens.llm import token_counts
 from eventlens.llm import packing
 from eventlens.llm.token_counts import counter, count_tokens
 
@@ -112,3 +113,9 @@ def test_pack_keeps_binding_limits(spark):
     assert sum(map(len, groups.values())) == 600
     assert all(sum(g) <= 100 and len(g) <= 3 and sum(n * n for n in g) <= 5000 for g in groups.values())
     assert any(len(g) == 3 and sum(g) < 99 for g in groups.values())
+
+
+def test_long_words_are_not_remembered():
+    found = token_counts.Remembered(len)
+    assert [found[w] for w in ("ab", "a" * 1000, "b" * 60, "ab")] == [2, 1000, 60, 2]
+    assert sorted(map(len, found)) == [2, 60]
