@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import service
+from eventlens.operators.peers import peer_anomalies
 from eventlens.sources.tables import SENSOR_READINGS, read_table
 
 
@@ -34,3 +35,23 @@ SELECT sensor_id, max(ts) AS last_seen, max(gap) AS longest_silence, coalesce(an
        arg_max(battery, ts) FILTER (WHERE battery IS NOT NULL) AS battery_level, arg_max(maintenance, ts) AS maintenance_required
 FROM gaps LEFT JOIN stuck USING (sensor_id) GROUP BY 1
 """
+
+
+def sensor_peer_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings that stand out from those of the same place and day."""
+    return peer_anomalies(read_table(spark, base_dir, SENSOR_READINGS))
+
+
+SENSOR_PEER_ANOMALIES_SQL = """
+WITH measured AS (
+  SELECT DISTINCT sensor_id, "timestamp", location, measure, value, CAST(timezone('UTC', "timestamp") AS DATE) AS day
+  FROM (
+    SELECT sensor_id, "timestamp", location, 'temperature' AS measure, readings.temperature AS value FROM sensor_readings
+    UNION ALL SELECT sensor_id, "timestamp", location, 'humidity', readings.humidity FROM sensor_readings
+    UNION ALL SELECT sensor_id, "timestamp", location, 'pressure', readings.pressure FROM sensor_readings)
+  WHERE location IS NOT NULL AND isfinite(value)),
+apart AS (SELECT *, median(value) OVER (PARTITION BY measure, location, day) AS typical FROM measured),
+spreads AS (SELECT *, median(abs(value - typical)) OVER (PARTITION BY measure, location, day) AS spread FROM apart)
+SELECT sensor_id, "timestamp", location, measure, value, typical, abs(value - typical) / (1.4826 * spread) AS score
+FROM spreads WHERE spread > 0 AND abs(value - typical) / (1.4826 * spread) > 3
+"""
