@@ -12,14 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.storage import stored
 from eventlens.llm.words import chunks, grams, slices
+from eventlens.session import materialize
 
 GRAM_BYTES, BUCKETS = 4, 1 << 16
-#: Labelled texts of each kind that the target distribution and the threshold come from.
-LABELLED = 20_000
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -35,21 +35,25 @@ def _buckets(data: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs in each bucket: in trusted texts and in all."""
-    total = np.zeros((2, BUCKETS), np.int64)
+    """Runs in each bucket."""
+    total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        trusted = np.asarray(batch.column(1).fill_null(False))
-        for row, data, offsets in slices(batch.column(0)):
+        for _, data, offsets in slices(batch.column(0)):
             bucket = _buckets(data)
             inside = np.ones(len(data), bool)
             for k in range(1, GRAM_BYTES):  # a run ends with its text
                 inside[np.maximum(offsets[1:] - k, offsets[:-1])[np.diff(offsets) > 0]] = False
-            inside = inside[: len(bucket)]
-            total[1] += np.bincount(bucket[inside], minlength=BUCKETS)
-            chosen = inside & np.repeat(trusted[row : row + len(offsets) - 1], np.diff(offsets))[: len(bucket)]
-            total[0] += np.bincount(bucket[chosen], minlength=BUCKETS)
-    some = np.flatnonzero(total[1])
-    yield pa.record_batch([pa.array(some), pa.array(total[0, some]), pa.array(total[1, some])], ["bucket", "target", "raw"])
+            total += np.bincount(bucket[inside[: len(bucket)]], minlength=BUCKETS)
+    some = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(some), pa.array(total[some])], ["bucket", "n"])
+
+
+def _log_shares(texts: DataFrame) -> np.ndarray:
+    """The logarithm of each bucket's share of all runs in ``texts``, each counted once more than it is found."""
+    counts = np.ones(BUCKETS)
+    for bucket, n in texts.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] += n
+    return np.log(counts) - np.log(counts.sum())
 
 
 def _likeness(data: np.ndarray, offsets: np.ndarray, ratio: np.ndarray) -> np.ndarray:
@@ -83,48 +87,62 @@ def _repeated_lines(text: str | None) -> int:
     return len(worded) - len(set(worded))
 
 
-def _judge(ratio: np.ndarray, whole_rows: bool):
+def _judge(ratio: np.ndarray, field: int | None = None):
+    """Counts and score of each text; with ``field``, the text is that field of a row, which is handed on."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            ids, given = batch.columns
+            texts = given if field is None else given.field(field)
             for row, part in chunks(texts):
                 per_text = lambda marks: np.diff(np.r_[0, np.cumsum(marks)][part.offsets])
                 yield pa.record_batch(
-                    [batch.column(0).slice(row, part.n), pa.array(part.count),
+                    [ids.slice(row, part.n), pa.array(part.count),
                      pa.array(per_text(part.inside & (part.data & 0xC0 != 0x80))), pa.array(per_text(_SYMBOLS[part.data])),
                      pa.array([_repeated_lines(t) for t in texts.slice(row, part.n).to_pylist()], pa.int64()),
                      pa.array(_repeated(part)), pa.array(_likeness(part.data, part.offsets, ratio)),
-                     *([batch.column(2).slice(row, part.n)] if whole_rows else [])],
-                    ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", *(["row"] if whole_rows else [])],
+                     *([] if field is None else [given.slice(row, part.n)])],
+                    ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", *([] if field is None else ["row"])],
                 )
 
     return run
 
 
-def _threshold(good: np.ndarray, bad: np.ndarray) -> float:
+def best_threshold(scores: DataFrame) -> float:
     """The score that parts trusted from rejected texts with the fewest errors, as a share of each kind.
 
-    Of equally good ones, the middle of the widest gap between scores.
+    ``scores`` holds each ``score`` once, with the number of ``good`` and ``bad`` texts that
+    have it.  Of equally good thresholds, the middle of the widest gap between scores.
+    Running totals are taken within ranges of the score, so no task sees all of them.
     """
-    if not len(good) or not len(bad):
-        return -np.inf
-    scores = np.unique(np.r_[good, bad])
-    if len(scores) < 2:
+    good, bad, n = scores.agg(F.sum("good"), F.sum("bad"), F.count("*")).first()
+    if not good or not bad or n < 2:
         return -np.inf
-    cuts, gaps = (scores[1:] + scores[:-1]) / 2, np.diff(scores)
-    wrong = np.searchsorted(np.sort(good), cuts) / len(good) + 1 - np.searchsorted(np.sort(bad), cuts) / len(bad)
-    return float(cuts[np.argmax(np.where(wrong <= wrong.min() + 1e-12, gaps, -1))])
+    ranges = materialize(scores.repartitionByRange("score").withColumn("part", F.spark_partition_id()))
+    # one row per range, so these windows stay small
+    order = Window.orderBy("part")
+    before = lambda c: F.coalesce(F.sum(c).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"{c}_before")
+    parts = ranges.groupBy("part").agg(F.min("score").alias("first"), F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    parts = parts.select("part", before("good"), before("bad"), F.lead("first").over(order).alias("next"))
+    within = Window.partitionBy("part").orderBy("score")
+    upto = lambda c: (F.col(f"{c}_before") + F.sum(c).over(within)).cast("decimal(19,0)")
+    cuts = ranges.join(parts, "part").select(
+        "score", F.coalesce(F.lead("score").over(within), "next").alias("above"),
+        (upto("good") * F.lit(bad).cast("decimal(19,0)") - upto("bad") * F.lit(good).cast("decimal(19,0)")).alias("wrong"),
+    )
+    best = cuts.where("above is not null").agg(F.min(F.struct("wrong", (F.col("score") - F.col("above")).alias("gap"), "score", "above"))).first()[0]
+    return (best.score + best.above) / 2
 
 
 _BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", labelled: int = LABELLED, rows: bool = False) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: bool = False) -> DataFrame:
     """Judge every text by counting rules and by its likeness to trusted texts.
 
-    ``labels`` (``id_col``, ``quality`` 1 or 0) marks trusted and rejected texts, of
-    which up to ``labelled`` each, chosen by a hash of their id, give the target
-    distribution and, if they pass the counting rules, the threshold.  The corpus's distribution counts all texts.
+    ``labels`` (``id_col``, ``quality`` 1 or 0) marks trusted and rejected texts; an id with
+    both labels is rejected.  All trusted texts give the target distribution, and all
+    labelled ones that pass the counting rules the threshold.  The corpus's distribution counts all texts.
 
     Returns a row per input row: ``id_col``; ``n_words``; ``word_chars`` (code points
     in words); ``n_symbols`` (of ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that
@@ -134,26 +152,22 @@ def judge_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
     A null text is empty.  Without trusted or without rejected texts only the counting
     rules decide.
     """
-    chosen = labels.select(F.col(id_col).alias("id"), F.col("quality").alias("good")).where("id is not null").distinct()
-    chosen = [chosen.where(F.col("good") == k).orderBy(F.xxhash64("id"), "id").limit(labelled) for k in (1, 0)]
-    chosen = chosen[0].union(chosen[1]).groupBy("id").agg((F.min("good") == 1).alias("good"))
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *([F.struct("*").alias("row")] if rows else []))
-    kinds = {f.name: f.dataType.simpleString() for f in texts.schema}
-
-    # the labelled ids are bounded by `labelled`, so they may go to every task
-    counted = texts.select("id", "text").join(F.broadcast(chosen), "id", "left").select("text", "good")
-    counted = counted.mapInArrow(_count, "bucket long, target long, raw long").groupBy("bucket").agg(F.sum("target"), F.sum("raw"))
-    share = np.ones((2, BUCKETS))
-    for bucket, target, raw in counted.collect():
-        share[:, bucket] += target, raw
-    ratio = np.log(share[0] / share[0].sum()) - np.log(share[1] / share[1].sum())
-
-    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
-    known = texts.select("id", "text").join(F.broadcast(chosen), "id")
-    known = known.select("good", "text").mapInArrow(_judge(ratio, False), f"id boolean, {counts}")
-    known = known.where(f"id is not null and not ({_BASE_FAILED})").select("id", "score").toPandas()
-    threshold = _threshold(*(known.score[known.id.astype(bool) == good].to_numpy() for good in (True, False)))
-
-    judged = texts.mapInArrow(_judge(ratio, rows), f"id {kinds['id']}, {counts}" + (f", row {kinds['row']}" if rows else ""))
+    labelled = labels.where(F.col(id_col).isNotNull() & F.col("quality").isin(0, 1))
+    labelled = labelled.groupBy(F.col(id_col).alias("id")).agg((F.min("quality") == 1).alias("trusted"))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # labels grow with the texts, so they don't go to every task
+    trusted = texts.join(labelled.where("trusted").hint("merge"), "id", "left_semi")
+    ratio = _log_shares(trusted) - _log_shares(texts)
+
+    counts = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
+    known = texts.mapInArrow(_judge(ratio), counts).where(f"not ({_BASE_FAILED})").select("id", "score").join(labelled, "id")
+    known = known.groupBy("score").agg(F.count_if("trusted").alias("good"), F.count_if(~F.col("trusted")).alias("bad"))
+    threshold = best_threshold(stored(known, "labelled-scores"))
+
+    if rows:  # the text goes to Python once, as part of its row
+        whole = documents.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+        judged = whole.mapInArrow(_judge(ratio, documents.columns.index(text_col)), f"{counts}, row {whole.schema['row'].dataType.simpleString()}")
+    else:
+        judged = texts.mapInArrow(_judge(ratio), counts)
     judged = judged.withColumn("base_failed", F.expr(_BASE_FAILED)).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
     return judged.withColumnRenamed("id", id_col)

@@ -1,10 +1,13 @@
 """Quality counts against a direct reading of their definition; likeness on made-up trusted and junk texts."""
 
+import math
 import random
 import re
 from collections import Counter
 
-from eventlens.llm.quality import judge_quality
+from pyspark.sql import functions as F
+
+from eventlens.llm.quality import BUCKETS, best_threshold, judge_quality
 
 
 def counts(text):
@@ -45,3 +48,28 @@ def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_quality(table, none).first().kept
     assert judge_quality(table.limit(0), none).count() == 0
+
+
+def test_best_threshold(spark):
+    """Against a try of every cut, with scores spread over several ranges."""
+    rng = random.Random(8)
+    for spread in (5, 40, 400):
+        good = [rng.randint(0, spread) / 8 for _ in range(150)]
+        bad = [rng.randint(-spread, spread // 2) / 8 for _ in range(90)]
+        scores = sorted({*good, *bad})
+        wrong = lambda cut: sum(x < cut for x in good) * len(bad) + sum(x > cut for x in bad) * len(good)
+        want = min((wrong((a + b) / 2), a - b, a, (a + b) / 2) for a, b in zip(scores, scores[1:]))[-1]
+        table = spark.createDataFrame([(x, good.count(x), bad.count(x)) for x in scores], "score double, good long, bad long")
+        assert best_threshold(table) == want
+    assert best_threshold(table.where("good = 0")) == best_threshold(table.limit(0)) == float("-inf")
+
+
+def test_every_label_counts(spark):
+    """A text of one four-byte run scores the log ratio of the run's shares among all trusted and all texts."""
+    n = 20_050
+    table = spark.range(n + 1).selectExpr("id as doc_id", f"if(id < {n}, 'good', 'junk') as text")
+    labels = spark.range(n + 1).selectExpr("id as doc_id", f"int(id < {n}) as quality")
+    got = dict(judge_quality(table, labels).select(F.col("doc_id") < n, "score").distinct().collect())
+    share = lambda found, runs: math.log((found + 1) / (runs + BUCKETS))
+    assert math.isclose(got[True], share(n, n) - share(n, n + 1), rel_tol=1e-6)
+    assert math.isclose(got[False], share(0, n) - share(1, n + 1), rel_tol=1e-6)
