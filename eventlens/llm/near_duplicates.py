@@ -20,7 +20,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
@@ -40,7 +40,7 @@ def bands(percent: int) -> dict[str, np.ndarray]:
     """Size bands of sets, each half as large again as the last, or so large that sets are only similar to those of the next band.
 
     ``low`` is the smallest size in the band and ``reach`` the largest that can
-    be similar to a set of the band.  ``pieces`` is the number of sketch pieces (0
+    be similar to a set of the band; ``most`` is in how many shingles such a pair differs at most.  ``pieces`` is the number of sketch pieces (0
     where only equal sets are similar) and ``spare`` how many of them may be empty
     while a similar pair still shares one that is not.  Below some 65 percent small sets
     can't fill enough pieces for that; there every shingle is a piece (``EACH``), as
@@ -49,7 +49,7 @@ def bands(percent: int) -> dict[str, np.ndarray]:
     low = [1]
     while low[-1] < 1 << 31:
         low.append(max(ceil(low[-1] * 1.5), -(-low[-1] * 100 // percent)))
-    reach, pieces, spare = [], [], []
+    reach, differ, pieces, spare = [], [], [], []
     for a, b in zip(low, low[1:]):
         top = (b - 1) * 100 // percent
         most = (b - 1 + top) * (100 - percent) // (100 + percent)
@@ -62,9 +62,10 @@ def bands(percent: int) -> dict[str, np.ndarray]:
         if most and n * (1 - (1 - 1 / n) ** a) < most + 1 and percent < 70:
             n = EACH
         reach.append(top)
+        differ.append(most)
         pieces.append(n if most else 0)
         spare.append(EACH if n == EACH else n - most - 1)
-    return {k: np.array(v, np.int64) for k, v in {"low": low[:-1], "reach": reach, "pieces": pieces, "spare": spare}.items()}
+    return {k: np.array(v, np.int64) for k, v in {"low": low[:-1], "reach": reach, "most": differ, "pieces": pieces, "spare": spare}.items()}
 
 
 def _pieces(doc, item, node, band, percent) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,12 +106,27 @@ def _sketch(size: int, percent: int):
                 below = np.maximum(own - 1, 0)
                 for band, takes in ((own, new), (below, new & (own > 0) & (sets.count <= table["reach"][below]))):
                     mask = (takes & (table["pieces"][band] > 0))[sets.doc]
-                    for key, at in _pieces(sets.doc[mask], sets.item[mask], node, band, percent):
-                        yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(at.view(np.int64))], ["key", "node"])
+                    for turn, (key, at) in enumerate(_pieces(sets.doc[mask], sets.item[mask], np.arange(sets.n), band, percent)):
+                        over = np.bincount(at, minlength=sets.n) - table["most"][band] - 1
+                        columns = key.view(np.int64), node[at].view(np.int64), (turn << 8) + band[at], over[at]
+                        yield pa.record_batch([pa.array(c) for c in columns], ["key", "node", "deal", "over"])
 
     return run
 
 
+def _rarest(keys: DataFrame) -> DataFrame:
+    """Keys that sets share, without the commonest ones of each set.
+
+    At most ``most`` pieces of a set are missing in a similar one.  So with all pieces
+    in one order, the rarest first, the first piece both have is among the first
+    ``most + 1`` of either, and the ``over`` others needn't meet.  A text
+    that has only a few common phrases in common with others thus meets none.
+    """
+    keys = keys.repartition("key").distinct().withColumn("sets", F.count("*").over(Window.partitionBy("key"))).where("sets > 1")
+    commonest = Window.partitionBy("node", "deal").orderBy(F.desc("sets"), "key")
+    return keys.withColumn("rank", F.row_number().over(commonest)).where("rank > over").select("key", "node")
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key: each key's first node with each of the others."""
     last_key = last_node = None
@@ -282,8 +298,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     one = sets.where("n_shingles > 0").groupBy("node").agg(row, F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     one = one.select("node", "row.id", "row.place", "n", "sketch")
 
-    keys = texts.select("text").mapInArrow(_sketch(size, percent), "key long, node long")
-    met = components(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "a long, b long"))
+    keys = texts.select("text").mapInArrow(_sketch(size, percent), "key long, node long, deal long, over long")
+    met = components(_rarest(keys).repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "a long, b long"))
     screened = _blocks(one.drop("id", "place").join(met, "node"), percent)
     screened = screened.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).mapInArrow(_compare(percent, None), "a long, b long")
 

@@ -117,3 +117,13 @@ def test_one_row_stays_of_each_group(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(map(tuple, distinct_documents(spark, table, "").collect()), key=str)
     assert got == sorted([(1, a), (None, b), (3, c), (4, d), (5, None)], key=str)
+
+
+def test_texts_that_share_only_a_passage_rarely_meet(spark):
+    rng = random.Random(9)
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(300)) + " " + passage for _ in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    keys = table.mapInArrow(nd._sketch(5, 80), "key long, node long, deal long, over long")
+    sharing = keys.join(keys.groupBy("key").count().where("count > 1"), "key").select("node").distinct().count()
+    assert sharing > 30 and nd._rarest(keys).select("node").distinct().count() < 10
