@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes and rows of text handled at once; a longer text is still handled whole.
-CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 1 << 15
+#: Arrays take some 50 times the bytes, and workers keep that memory.
+CHUNK_BYTES, CHUNK_ROWS = 1 << 18, 1 << 15
 
 _WORD_BASE, _GRAM_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _SECOND_BASE = 0xD6E8FEB86659FD93
